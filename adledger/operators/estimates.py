@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_session_conversions(traffic: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct sessions and converting sessions per channel."""
+def approx_session_conversions(traffic: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """Estimated distinct sessions and converting sessions per channel.
+
+    A relative standard deviation of 0.75% keeps a 2% error bound at about 3.5 standard
+    errors; Spark holds one buffer word per register, so each halving of it costs 4x.
+    """
     converting = F.when(F.col("transaction_id").isNotNull(), F.col("session_id"))
     return traffic.groupBy("channel_id").agg(
         F.approx_count_distinct("session_id", rsd).cast("double").alias("total_sessions_estimate"),
         F.approx_count_distinct(converting, rsd).cast("double").alias("conversions_estimate"))
 
 
-def approx_distinct_users_by_channel(traffic: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_users_by_channel(traffic: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Estimated distinct users and sessions per channel."""
     return traffic.groupBy("channel_id").agg(
         F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("users_estimate"),
