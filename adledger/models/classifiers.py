@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.marketing import latest_order_versions
+from adledger.session import cut_lineage
 
 HOLDOUT = "holdout"
 TRAIN = "train"
@@ -29,7 +30,13 @@ def _hash_split(key, holdout_percent: int = 20):
 
 
 def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str],
-                   label: str, weight: str | None = None) -> DataFrame:
+                   label: str, weight: str | None = None, stage=cut_lineage) -> DataFrame:
+    """Fit the pipeline on the training rows and score every row.
+
+    The feature rows are materialised once with ``stage``: fitting the indexers, the
+    encoder and the regression, and scoring, all read them again.
+    """
+    rows = stage(rows)
     stages = []
     encoded = []
     for name in categorical:
@@ -39,7 +46,7 @@ def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str],
         encoded.append(f"{name}_vec")
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features",
                                   handleInvalid="keep"))
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01,
                             standardization=True)
     if weight:
         lr = lr.setWeightCol(weight)

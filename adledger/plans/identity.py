@@ -246,10 +246,15 @@ def _stitch_all(spark: SparkSession, folder: str, keep_original: bool) -> DataFr
 
 
 def stitch_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every impression stitched within its own account, written partitioned by account."""
+    """Every impression stitched within its own account, written partitioned by account.
+
+    The rebalance hint lets adaptive execution split a very large account over several
+    writer tasks instead of one.
+    """
     stitched = _stitch_all(spark, folder, keep_original=False)
     out = work_dir(spark, "stitch_all_accounts")
-    stitched.write.partitionBy("account_id").parquet(out)
+    (stitched.hint("rebalance", "account_id")
+     .write.partitionBy("account_id").parquet(out))
     columns = [f.name for f in _impressions(spark, folder).schema.fields]
     return spark.read.parquet(out).select(*columns)
 

@@ -260,6 +260,46 @@ def channel_efficiency(spark: SparkSession, folder: str) -> DataFrame:
                                         _channels(spark, folder))
 
 
+_MONTHLY_ROAS = sql_round2("d * 30", "s")
+
+MONTHLY_CHANNEL_EFFICIENCY_SQL = f"""
+WITH hits AS (SELECT *, CAST(date_trunc('month', event_time) AS DATE) AS month FROM ga4_traffic),
+conv AS (SELECT month, channel_id, COUNT(DISTINCT session_id) AS total_sessions,
+                COUNT(DISTINCT CASE WHEN transaction_id IS NOT NULL THEN session_id END) AS conversions
+         FROM hits GROUP BY month, channel_id),
+daily AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, channel_id,
+                 CAST(order_date AS DATE) AS order_day, SUM(revenue_eur) AS revenue_per_day
+          FROM ({_NET_PAIRS}) p GROUP BY 1, 2, 3),
+rev AS (SELECT month, channel_id,
+               {sql_round2('SUM(revenue_per_day)', 'COUNT(revenue_per_day)')} AS avg_daily,
+               SUM(revenue_per_day) AS total
+        FROM daily GROUP BY month, channel_id),
+b AS (SELECT c.month, c.channel_id, c.total_sessions, c.conversions,
+             COALESCE(CAST(r.avg_daily AS DECIMAL(38,2)), 0) AS d, COALESCE(r.total, 0) AS t,
+             ch.av_monthly_spend AS s
+      FROM conv c
+      LEFT JOIN rev r ON c.month = r.month AND c.channel_id = r.channel_id
+      LEFT JOIN channels ch ON c.channel_id = ch.channel_id)
+SELECT month, channel_id,
+  {sql_pct('conversions', 'total_sessions')} AS conversion_rate_percent,
+  CAST(d AS DOUBLE) AS avg_daily_revenue, CAST(d * 30 AS DOUBLE) AS avg_monthly_revenue,
+  CAST(t AS DOUBLE) AS total_revenue, CAST(COALESCE(s, 0) AS DOUBLE) AS channel_cost,
+  {sql_pct('t', 'SUM(t) OVER (PARTITION BY month)')} AS share_of_total_revenue_td,
+  {sql_pct('d * 30', 'SUM(d * 30) OVER (PARTITION BY month)')} AS share_of_total_monthly_revenue,
+  COALESCE({_MONTHLY_ROAS}, 0) AS roas,
+  CASE WHEN s = 0 AND d > 0 THEN 'Organic / unpaid success'
+       WHEN s > 0 AND d = 0 THEN 'Unprofitable / wasted spend'
+       WHEN s > 0 AND d > 0 THEN 'Active paid channel'
+       ELSE 'Inactive channel' END AS performance_segment,
+  CASE WHEN s = 0 THEN 'Undefined / No Spend'
+       WHEN {_MONTHLY_ROAS} >= 100 THEN 'Highly Efficient'
+       WHEN {_MONTHLY_ROAS} >= 20 THEN 'Efficient'
+       WHEN {_MONTHLY_ROAS} >= 1 THEN 'Moderate'
+       ELSE 'Inefficient' END AS efficiency_classification
+FROM b ORDER BY month, channel_id ASC NULLS FIRST
+"""
+
+
 def monthly_channel_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """The channel efficiency report for every calendar month."""
     return marketing.monthly_channel_efficiency(_traffic(spark, folder), _orders(spark, folder),

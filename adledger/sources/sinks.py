@@ -53,9 +53,11 @@ def run_folder(root: str, source: str, run_id: str) -> str:
 def sink_csv_files(lines: DataFrame, folder: str, keys: list[str]) -> None:
     """Write each key's lines, in order, as one text file under ``folder/<key>=<value>``.
 
-    Fails if ``folder`` already exists, so an earlier run's output is never replaced.
+    Fails if ``folder`` already exists, so an earlier run's output is never replaced. The
+    explicit writer count keeps adaptive execution from merging all files into one task.
     """
-    (lines.repartition(*keys)
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartition(writers, *keys)
      .sortWithinPartitions(*keys, "line_number")
      .select(*keys, "line")
      .write.mode("errorifexists")

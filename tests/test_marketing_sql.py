@@ -24,6 +24,7 @@ CASES = [
     (m.channel_revenue, m.CHANNEL_REVENUE_SQL),
     (m.channel_performance, m.CHANNEL_PERFORMANCE_SQL),
     (m.channel_efficiency, m.CHANNEL_EFFICIENCY_SQL),
+    (m.monthly_channel_efficiency, m.MONTHLY_CHANNEL_EFFICIENCY_SQL),
     (m.channel_order_value, m.CHANNEL_ORDER_VALUE_SQL),
     (m.channel_country_revenue, m.CHANNEL_COUNTRY_REVENUE_SQL),
     (m.weekly_channel_report, m.WEEKLY_CHANNEL_REPORT_SQL),

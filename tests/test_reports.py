@@ -204,3 +204,59 @@ def test_cleaning_never_nulls_text_and_counts_changes(spark):
     profile = {r.column_index: (r.cells, r.null_cells, r.date_cells, r.invalid_cells, r.other_cells)
                for r in cleaning.date_cell_profile(df).collect()}
     assert profile == {1: (3, 1, 1, 0, 1), 2: (1, 0, 0, 1, 0)}
+
+
+def test_report_headers_flags_and_failed_files(spark):
+    rows = [
+        _report_row("input_manual/dup.csv", b"a,a,,b\n1,2,3,4\n"),
+        _report_row("input_manual/long.csv", b"x,y\n1,2,3\n"),
+        _report_row("input_manual/empty.csv", b""),
+        _report_row("input_manual/book.xlsx", _workbook([[["k", "v"], ["1", "2"]]])),
+        _report_row("input_manual/old.xls", b"\xd0\xcf"),
+    ]
+    files = spark.createDataFrame(rows, REPORT_FILES)
+    got = {r.path: (r.format, r.columns, list(r.header), r.has_duplicate_names, r.has_blank_names)
+           for r in reports.report_headers(files).collect()}
+    assert got == {
+        "input_manual/dup.csv": ("csv", 4, ["a", "a", "", "b"], True, True),
+        "input_manual/long.csv": ("csv", 2, ["x", "y"], False, False),
+        "input_manual/book.xlsx": ("xlsx", 2, ["k", "v"], False, False),
+    }
+
+
+def test_mail_reports_keep_message_and_version(spark, scratch):
+    from adledger.operators import mail
+    from adledger.sources.tables import MESSAGES
+    t = dt.datetime
+    # Made-up mailbox: subjects, senders and attachment paths invented for the test.
+    messages = spark.createDataFrame([
+        (1, t(2024, 6, 25), "Daily export", "Reports <reports@example.test>",
+         ["mailstore/1/1/a.csv", "mailstore/1/2/B.CSV", "mailstore/1/3/c.xls"]),
+        (2, t(2024, 6, 27), "FW: daily EXPORT", "reports@example.test", ["mailstore/2/1/a.csv"]),
+        (3, t(2024, 6, 19, 23, 59, 59), "Daily export", "reports@example.test",
+         ["mailstore/3/1/a.csv"]),
+        (4, None, "Daily export", "reports@example.test", ["mailstore/4/1/a.csv"]),
+        (5, t(2024, 6, 28), "Daily export", "someone@else.test", ["mailstore/5/1/a.csv"]),
+        (6, t(2024, 6, 28), "Daily export", "reports@example.test",
+         ["mailstore/6/1/gone.csv", None]),
+    ], MESSAGES)
+    selected = mail.select_report_messages(messages, t(2024, 6, 30), 10, ["daily export"],
+                                           ["reports@example.test"])
+    assert sorted(r.message_id for r in selected.collect()) == [1, 2, 6]
+    versions = mail.version_attachments(mail.message_attachments(selected))
+    by_path = {r.path: r.version for r in versions.collect()}
+    assert by_path == {"mailstore/2/1/a.csv": 1, "mailstore/1/1/a.csv": 2,
+                       "mailstore/1/3/c.xls": 1, "mailstore/6/1/gone.csv": 1}
+    files = spark.createDataFrame([
+        _report_row("mailstore/1/1/a.csv", b"when\n3/4/2024\n"),
+        _report_row("mailstore/2/1/a.csv", b"when\n 1/2/2024 \n"),
+        _report_row("mailstore/1/3/c.xls", b"\xd0\xcf"),
+    ], REPORT_FILES)
+    run = jobs.clean_mail_attachments(versions, files, scratch, "m1")
+    cells = sorted((r.message_id, r.version, r.clean_value) for r in run["cells"].collect())
+    assert cells == [(1, 2, "04/03/2024"), (2, 1, "02/01/2024")]
+    status = {r.path: r.status for r in run["status"].collect()}
+    assert status["mailstore/1/3/c.xls"] == "unsupported"
+    assert status["mailstore/6/1/gone.csv"] == "missing"
+    written = sorted(os.listdir(run["location"]))
+    assert "file=a.csv" in written
