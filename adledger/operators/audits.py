@@ -80,3 +80,23 @@ def unattributed_orders(orders: DataFrame, traffic: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("order_rows"),
         F.sum("revenue_eur").cast(MONEY_SUM).alias("gross_revenue"))
+
+
+def multi_channel_sessions(traffic: DataFrame) -> DataFrame:
+    """Sessions seen on more than one channel, which every channel report counts once each.
+
+    One row per non-NULL session id with hits on two or more distinct non-NULL channels:
+    the channels, the hit count, whether any hit carries a transaction, and the first and
+    last hit. Reduced to one row per (session, channel) first, so no session's hits are
+    gathered before the map-side combine.
+    """
+    per_channel = (traffic.where(F.col("session_id").isNotNull() & F.col("channel_id").isNotNull())
+                   .groupBy("session_id", "channel_id")
+                   .agg(F.count("*").alias("_hits"),
+                        F.max(F.col("transaction_id").isNotNull()).alias("_converted"),
+                        F.min("event_time").alias("_first"), F.max("event_time").alias("_last")))
+    return (per_channel.groupBy("session_id")
+            .agg(F.count("*").alias("channels"), F.sum("_hits").alias("hits"),
+                 F.max("_converted").alias("converted"),
+                 F.min("_first").alias("first_event_time"), F.max("_last").alias("last_event_time"))
+            .where(F.col("channels") > 1))

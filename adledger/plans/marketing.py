@@ -450,3 +450,17 @@ GROUP BY 1
 def unattributed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Per country, orders no traffic row attributes to a channel."""
     return audits.unattributed_orders(_orders(spark, folder), _traffic(spark, folder))
+
+
+MULTI_CHANNEL_SESSIONS_SQL = """
+SELECT session_id, CAST(count(DISTINCT channel_id) AS BIGINT) AS channels,
+  CAST(count(*) AS BIGINT) AS hits, bool_or(transaction_id IS NOT NULL) AS converted,
+  min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM ga4_traffic WHERE session_id IS NOT NULL AND channel_id IS NOT NULL
+GROUP BY session_id HAVING count(DISTINCT channel_id) > 1
+"""
+
+
+def multi_channel_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions seen on more than one channel (counted once by each channel's figures)."""
+    return audits.multi_channel_sessions(_traffic(spark, folder))

@@ -31,6 +31,24 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def drop_folder_stream(spark: SparkSession, folder: str, file_glob: str | None = None
+                       ) -> DataFrame:
+    """Raw files arriving in a drop folder, as report-file rows (``binaryFile`` stream).
+
+    Only files directly in ``folder`` are read; each is picked up once, tracked by the
+    query checkpoint.
+    """
+    binary = ("path string, modificationTime timestamp, length bigint, content binary")
+    reader = (spark.readStream.format("binaryFile").schema(binary)
+              .option("recursiveFileLookup", "false"))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    raw = reader.load(folder)
+    return raw.select("path", F.substring_index("path", "/", -1).alias("file_name"),
+                      F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"),
+                      "length", "content")
+
+
 class UpsertLog:
     """An updatable sink: per-batch change folders plus a newest-value-per-key read."""
 

@@ -34,6 +34,7 @@ CASES = [
     (m.orphan_transactions, m.ORPHAN_TRANSACTIONS_SQL),
     (m.transaction_fanout, m.TRANSACTION_FANOUT_SQL),
     (m.unattributed_orders, m.UNATTRIBUTED_ORDERS_SQL),
+    (m.multi_channel_sessions, m.MULTI_CHANNEL_SESSIONS_SQL),
 ]
 
 

@@ -93,3 +93,18 @@ def test_stream_merge_matches_latest_versions(spark, scratch, name):
     con = duckdb.connect()
     n = con.execute(f"SELECT count(DISTINCT order_id) FROM '{folder}/{name}.parquet'").fetchall()
     assert result.count() == n[0][0]
+
+
+def test_drop_folder_stream_cleans_new_files_once(spark, scratch):
+    from adledger.streaming.core import drop_folder_stream
+    landing, out = os.path.join(scratch, "drop"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "wb") as fh:
+        fh.write(b"when,who\n3/4/2024, ann \n")
+    first = jobs.run_clean_reports(drop_folder_stream(spark, landing), out)
+    assert sorted(r.clean_value for r in first.collect()) == ["04/03/2024", "ann"]
+    with open(os.path.join(landing, "b.csv"), "wb") as fh:
+        fh.write(b"x\n12-31/2024 1:05pm\n")
+    second = jobs.run_clean_reports(drop_folder_stream(spark, landing), out)
+    assert sorted(r.clean_value for r in second.collect()) == ["04/03/2024", "31/12/2024, 01:05 PM",
+                                                               "ann"]
