@@ -8,7 +8,6 @@ checkpoint folder and return that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adledger.operators import identity as ident
 from adledger.plans.common import largest_account, read
