@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions.identity_keys import click_id, fingerprint, route
+from adledger.session import cut_lineage
 
 KEY_COLUMNS = ("master_ind", "cookie_id", "click_id", "client_ip_address", "fingerprint")
 SCOPE = ("account_id",)
@@ -158,38 +159,78 @@ def stitch(impressions_in_scope: DataFrame, all_impressions: DataFrame, scope=SC
     return rewrite_cookies(impressions_in_scope, stages["label_map"], scope, keep_original)
 
 
-def identity_components(suppressed: DataFrame, scope=SCOPE, stage=lambda df: df,
-                        max_rounds: int = 1000) -> DataFrame:
+def _star_round(edges: DataFrame, scope) -> DataFrame:
+    """One large-star then one small-star step over undirected edges stored as (hi, lo), hi > lo.
+
+    Large-star links every node to the smallest node among itself and its neighbours,
+    seen from each smaller end; small-star then hangs every node's smaller neighbours and
+    the node itself on the smallest of them. Both steps keep the components unchanged.
+    """
+    keys = [*scope]
+    both = (edges.select(*keys, F.col("hi").alias("node"), F.col("lo").alias("nbr"))
+            .unionByName(edges.select(*keys, F.col("lo").alias("node"), F.col("hi").alias("nbr"))))
+    low = (both.groupBy(*keys, "node").agg(F.min("nbr").alias("_m"))
+           .select(*keys, F.col("node").alias("lo"), F.least("node", "_m").alias("_m")))
+    large = (edges.join(low, [*keys, "lo"])
+             .select(*keys, "hi", F.col("_m").alias("lo")).distinct())
+    small_min = large.groupBy(*keys, "hi").agg(F.min("lo").alias("_m"))
+    hung = (large.join(small_min, [*keys, "hi"])
+            .select(*keys, F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+            .where(F.col("hi") != F.col("lo")))
+    own = small_min.select(*keys, "hi", F.col("_m").alias("lo"))
+    return hung.unionByName(own).distinct()
+
+
+def _is_star_forest(edges: DataFrame, scope) -> bool:
+    """True when every larger end has one edge and no smaller end is itself a larger end."""
+    keys = [*scope]
+    if edges.groupBy(*keys, "hi").count().where(F.col("count") > 1).limit(1).count():
+        return False
+    centres = edges.select(*keys, F.col("hi").alias("lo"))
+    return edges.join(centres, [*keys, "lo"], "left_semi").limit(1).count() == 0
+
+
+def identity_components(suppressed: DataFrame, scope=SCOPE, stage=None,
+                        max_rounds: int = 200) -> DataFrame:
     """Transitive groups of cookies linked by shared click ids or fingerprints.
 
-    Cookies and keys form a bipartite graph (a star per key, never all pairs). Each round
-    gives every key the smallest label among its cookies and every cookie the smallest label
-    among its keys, until no label changes; the label is then the smallest reachable cookie.
+    Cookies and keys form a bipartite graph (a star per key, never all pairs). Node names
+    put every cookie before every key ("0" + cookie, "1c"/"1f" + key), so the smallest node
+    of a component is its smallest cookie. Alternating large-star and small-star steps
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn each
+    component into a star around that node in O(log² n) rounds, however long its chains;
+    each round is a few keyed aggregations and joins, and a hot node's min combines
+    map-side. Every cookie then reads its component off its single star edge.
+
+    ``stage`` materialises the edges of each round; it defaults to a reliable checkpoint,
+    since each round reads the previous edges several times.
     """
+    stage = stage or cut_lineage
+    keys = [*scope]
+    cookie_node = F.concat(F.lit("0"), F.col("cookie_id"))
     cookies = (suppressed.where(F.col("cookie_id").isNotNull())
-               .select(*scope, "cookie_id").distinct())
+               .select(*keys, "cookie_id").distinct())
     click_edges = (suppressed.where(F.col("cookie_id").isNotNull() & (F.col("click_id") != ""))
-                   .select(*scope, "cookie_id", F.concat(F.lit("c:"), "click_id").alias("key")))
+                   .select(*keys, cookie_node.alias("lo"),
+                           F.concat(F.lit("1c"), "click_id").alias("hi")))
     fp_edges = (suppressed.where(F.col("cookie_id").isNotNull() & F.col("fingerprint").isNotNull()
                                  & (F.col("fingerprint") != ""))
-                .select(*scope, "cookie_id", F.concat(F.lit("f:"), "fingerprint").alias("key")))
+                .select(*keys, cookie_node.alias("lo"),
+                        F.concat(F.lit("1f"), "fingerprint").alias("hi")))
     edges = stage(click_edges.unionByName(fp_edges).distinct())
-    labels = stage(cookies.withColumn("component_id", F.col("cookie_id")))
     for _ in range(max_rounds):
-        key_min = (edges.join(labels, [*scope, "cookie_id"])
-                   .groupBy(*scope, "key").agg(F.min("component_id").alias("_key_min")))
-        reached = (edges.join(key_min, [*scope, "key"])
-                   .groupBy(*scope, "cookie_id").agg(F.min("_key_min").alias("_reached")))
-        updated = (labels.join(reached, [*scope, "cookie_id"], "left")
-                   .select(*scope, "cookie_id",
-                           F.least("component_id", F.coalesce("_reached", "component_id"))
-                           .alias("component_id"),
-                           (F.col("_reached") < F.col("component_id")).alias("_moved")))
-        updated = stage(updated)
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
-    raise RuntimeError("identity components did not converge")
+        if _is_star_forest(edges, keys):
+            break
+        edges = stage(_star_round(edges, keys))
+    else:
+        raise RuntimeError("identity components did not converge")
+    # In a star forest each cookie has at most one edge, to its centre; centres have none
+    # as the larger end and keep their own name.
+    centre = edges.select(*keys, F.col("hi").alias("_node"), F.col("lo").alias("_centre"))
+    joined = cookies.withColumn("_node", cookie_node).join(centre, [*keys, "_node"], "left")
+    return joined.select(*keys, "cookie_id",
+                         F.coalesce(F.expr("substring(_centre, 2)"), F.col("cookie_id"))
+                         .alias("component_id"))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,

@@ -169,3 +169,24 @@ def test_filters_reach_the_scan_and_no_cartesian_product(spark):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+
+
+def test_identity_components_long_chain(spark):
+    # A path of 300 cookies in shuffled order: link i joins cookies i and i + 1, alternating
+    # between click ids and fingerprints; one stray cookie and one NULL cookie stay alone.
+    rng = random.Random(5)
+    names = [f"p{i:03d}" for i in range(300)]
+    rng.shuffle(names)
+    rows = []
+    for i in range(299):
+        key = f"link{i}"
+        click, fp = (key, None) if i % 2 == 0 else ("", key)
+        rows += [(3, names[i], click, fp), (3, names[i + 1], click, fp)]
+    rows += [(3, "zz-alone", "", "solo"), (3, None, "link0", None)]
+    keys = spark.createDataFrame(rows, "account_id long, cookie_id string, click_id string, "
+                                 "fingerprint string")
+    keys = keys.withColumn("master_ind", F.col("cookie_id")).withColumn("client_ip_address", F.lit("x"))
+    got = {(r.account_id, r.cookie_id): r.component_id
+           for r in ident.identity_components(keys).collect()}
+    assert got == _components_brute_force(rows)
+    assert set(got.values()) == {min(names), "zz-alone"}
