@@ -1,7 +1,7 @@
 """Approximate counts and quantiles, revenue anomalies and a per-channel revenue forecast.
 
-Approximate distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-fixed-size buffers merge map-side; quantiles use ``percentile_approx``, whose summaries are
+Approximate distinct counts use Spark's DataSketches HLL functions, whose fixed-size
+sketches merge map-side; quantiles use ``percentile_approx``, whose summaries are
 bounded in size whatever a group holds. The daily series behind anomalies and forecasts is
 a calendar of channel-days, bounded by the number of days, not by the number of hits.
 """
@@ -14,23 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_session_conversions(traffic: DataFrame, rsd: float = 0.0075) -> DataFrame:
-    """Estimated distinct sessions and converting sessions per channel.
+def approx_distinct(col, lg_k: int = 16):
+    """Estimated distinct non-NULL values of ``col``, as a double (0 for none).
 
-    A relative standard deviation of 0.75% keeps a 2% error bound at about 3.5 standard
-    errors; Spark holds one buffer word per register, so each halving of it costs 4x.
+    A DataSketches HLL sketch of 2^16 buckets: relative standard error about 0.4%, so a 2%
+    bound sits at some five standard errors. The aggregation buffer is one compact binary
+    sketch (at most ~32 KB, exact list mode while a group is small) that merges map-side,
+    so memory per group stays fixed however many rows a hot group holds.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_session_conversions(traffic: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct sessions and converting sessions per channel."""
     converting = F.when(F.col("transaction_id").isNotNull(), F.col("session_id"))
     return traffic.groupBy("channel_id").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("total_sessions_estimate"),
-        F.approx_count_distinct(converting, rsd).cast("double").alias("conversions_estimate"))
+        approx_distinct(F.col("session_id"), lg_k).alias("total_sessions_estimate"),
+        approx_distinct(converting, lg_k).alias("conversions_estimate"))
 
 
-def approx_distinct_users_by_channel(traffic: DataFrame, rsd: float = 0.0075) -> DataFrame:
+def approx_distinct_users_by_channel(traffic: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users and sessions per channel."""
     return traffic.groupBy("channel_id").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("users_estimate"),
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"))
+        approx_distinct(F.col("user_pseudo_id"), lg_k).alias("users_estimate"),
+        approx_distinct(F.col("session_id"), lg_k).alias("sessions_estimate"))
 
 
 def approx_cookie_activity(impressions: DataFrame) -> DataFrame:
