@@ -190,3 +190,20 @@ def test_identity_components_long_chain(spark):
            for r in ident.identity_components(keys).collect()}
     assert got == _components_brute_force(rows)
     assert set(got.values()) == {min(names), "zz-alone"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_identity_components_job_matches_union_find(spark, scale):
+    from adledger.plans import identity as identity_jobs
+    folder = scale_dir(scale)
+    impressions = spark.read.parquet(os.path.join(folder, "impressions.parquet"))
+    after_click = ident.propagate_label(ident.seed_match_keys(impressions), "click_id")
+    suppressed = ident.suppress_heavy_fingerprints(after_click,
+                                                   ident.heavy_cookies(impressions, 150))
+    rows = [(r.account_id, r.cookie_id, r.click_id, r.fingerprint)
+            for r in suppressed.collect()]
+    got = {(r.account_id, r.cookie_id): r.component_id
+           for r in identity_jobs.identity_components(spark, folder).collect()}
+    expected = _components_brute_force(rows)
+    assert got == expected
+    assert all(component <= cookie for (_, cookie), component in got.items())
