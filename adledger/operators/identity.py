@@ -182,55 +182,61 @@ def _star_round(edges: DataFrame, scope) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame, scope) -> bool:
-    """True when every larger end has one edge and no smaller end is itself a larger end."""
+    """True when every larger end has one edge and no smaller end is itself a larger end.
+
+    One aggregation over both ends of every edge: a node fails when it is the larger end of
+    two edges, or the larger end of one and the smaller end of another.
+    """
     keys = [*scope]
-    if edges.groupBy(*keys, "hi").count().where(F.col("count") > 1).limit(1).count():
-        return False
-    centres = edges.select(*keys, F.col("hi").alias("lo"))
-    return edges.join(centres, [*keys, "lo"], "left_semi").limit(1).count() == 0
+    ends = (edges.select(*keys, F.col("hi").alias("node"), F.lit(1).alias("_up"))
+            .unionByName(edges.select(*keys, F.col("lo").alias("node"), F.lit(0).alias("_up"))))
+    per_node = ends.groupBy(*keys, "node").agg(F.sum("_up").alias("_ups"),
+                                               F.count("*").alias("_ends"))
+    broken = (F.col("_ups") > 1) | ((F.col("_ups") == 1) & (F.col("_ends") > 1))
+    return per_node.where(broken).limit(1).count() == 0
 
 
 def identity_components(suppressed: DataFrame, scope=SCOPE, stage=None,
                         max_rounds: int = 200) -> DataFrame:
     """Transitive groups of cookies linked by shared click ids or fingerprints.
 
-    Cookies and keys form a bipartite graph (a star per key, never all pairs). Node names
-    put every cookie before every key ("0" + cookie, "1c"/"1f" + key), so the smallest node
-    of a component is its smallest cookie. Alternating large-star and small-star steps
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn each
-    component into a star around that node in O(log² n) rounds, however long its chains;
-    each round is a few keyed aggregations and joins, and a hot node's min combines
-    map-side. Every cookie then reads its component off its single star edge.
+    Each key shared by two or more cookies first becomes a star: its cookies are linked to
+    the smallest of them (never all pairs), and keys held by one cookie drop out. On that
+    cookie graph, alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) turn each component into a star around its
+    smallest cookie in O(log² n) rounds, however long its chains; each round is a few keyed
+    aggregations and joins, and a hot node's minimum combines map-side. Every cookie then
+    reads its component off its single star edge, or is a centre itself.
 
     ``stage`` materialises the edges of each round; it defaults to a reliable checkpoint,
     since each round reads the previous edges several times.
     """
     stage = stage or cut_lineage
     keys = [*scope]
-    cookie_node = F.concat(F.lit("0"), F.col("cookie_id"))
     cookies = (suppressed.where(F.col("cookie_id").isNotNull())
                .select(*keys, "cookie_id").distinct())
-    click_edges = (suppressed.where(F.col("cookie_id").isNotNull() & (F.col("click_id") != ""))
-                   .select(*keys, cookie_node.alias("lo"),
-                           F.concat(F.lit("1c"), "click_id").alias("hi")))
-    fp_edges = (suppressed.where(F.col("cookie_id").isNotNull() & F.col("fingerprint").isNotNull()
-                                 & (F.col("fingerprint") != ""))
-                .select(*keys, cookie_node.alias("lo"),
-                        F.concat(F.lit("1f"), "fingerprint").alias("hi")))
-    edges = stage(click_edges.unionByName(fp_edges).distinct())
+    click_keys = (suppressed.where(F.col("cookie_id").isNotNull() & (F.col("click_id") != ""))
+                  .select(*keys, "cookie_id", F.concat(F.lit("c"), "click_id").alias("key")))
+    fp_keys = (suppressed.where(F.col("cookie_id").isNotNull() & F.col("fingerprint").isNotNull()
+                                & (F.col("fingerprint") != ""))
+               .select(*keys, "cookie_id", F.concat(F.lit("f"), "fingerprint").alias("key")))
+    holders = click_keys.unionByName(fp_keys)
+    roots = (holders.groupBy(*keys, "key")
+             .agg(F.min("cookie_id").alias("lo"), F.count("*").alias("_holders"))
+             .where(F.col("_holders") > 1).drop("_holders"))
+    edges = stage(holders.join(roots, [*keys, "key"])
+                  .where(F.col("cookie_id") != F.col("lo"))
+                  .select(*keys, F.col("cookie_id").alias("hi"), "lo").distinct())
     for _ in range(max_rounds):
         if _is_star_forest(edges, keys):
             break
         edges = stage(_star_round(edges, keys))
     else:
         raise RuntimeError("identity components did not converge")
-    # In a star forest each cookie has at most one edge, to its centre; centres have none
-    # as the larger end and keep their own name.
-    centre = edges.select(*keys, F.col("hi").alias("_node"), F.col("lo").alias("_centre"))
-    joined = cookies.withColumn("_node", cookie_node).join(centre, [*keys, "_node"], "left")
-    return joined.select(*keys, "cookie_id",
-                         F.coalesce(F.expr("substring(_centre, 2)"), F.col("cookie_id"))
-                         .alias("component_id"))
+    centre = edges.select(*keys, F.col("hi").alias("cookie_id"), F.col("lo").alias("_centre"))
+    return (cookies.join(centre, [*keys, "cookie_id"], "left")
+            .select(*keys, "cookie_id",
+                    F.coalesce("_centre", "cookie_id").alias("component_id")))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
