@@ -108,3 +108,34 @@ def test_drop_folder_stream_cleans_new_files_once(spark, scratch):
     second = jobs.run_clean_reports(drop_folder_stream(spark, landing), out)
     assert sorted(r.clean_value for r in second.collect()) == ["04/03/2024", "31/12/2024, 01:05 PM",
                                                                "ann"]
+
+
+def test_cookie_activity_resumes_without_double_counting(spark, scratch):
+    from adledger.operators import identity as ident
+    from adledger.sources.tables import IMPRESSIONS
+    whole, paths = _split_into_files(spark, "impressions", os.path.join(scratch, "src"), 3,
+                                     IMPRESSIONS)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(paths, landing, 2)
+    jobs.run_cookie_activity(table_stream(spark, landing, IMPRESSIONS), out)
+    _land(paths, landing, 3)
+    jobs.run_cookie_activity(table_stream(spark, landing, IMPRESSIONS), out)
+    result = jobs.run_cookie_activity(table_stream(spark, landing, IMPRESSIONS), out)
+    expected = ident.cookie_activity(whole).select(
+        "cookie_id", "impcnt", "rows", (F.col("impcnt") > 150).alias("heavy"))
+    assert_same_rows(result.collect(), expected.collect())
+
+
+def test_hourly_account_impressions_resume_without_double_counting(spark, scratch):
+    from adledger.sources.tables import IMPRESSIONS
+    whole, paths = _split_into_files(spark, "impressions", os.path.join(scratch, "src"), 3,
+                                     IMPRESSIONS)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(paths, landing, 1)
+    jobs.run_hourly_account_impressions(table_stream(spark, landing, IMPRESSIONS), out)
+    _land(paths, landing, 3)
+    result = jobs.run_hourly_account_impressions(table_stream(spark, landing, IMPRESSIONS), out)
+    hour = F.date_trunc("hour", "impression_date_time").cast("timestamp_ntz").alias("hour_start")
+    expected = whole.groupBy("account_id", hour).agg(
+        F.count("*").alias("impressions"), F.count_distinct("cookie_id").alias("cookies"))
+    assert_same_rows(result.collect(), expected.collect())
