@@ -3,7 +3,8 @@
 Every loader reads with the declared schema (a mismatch fails before anything is written),
 adds the partition day, and writes with Spark's partitioned Parquet writer after hashing
 rows on the partition columns, so each partition folder is written by one task (one file)
-and the folders are written in parallel. Rows that
+and the folders are written in parallel; a partition value too large for one task is
+spread over several. Rows that
 cannot be used go to a reject table with a ``reason`` column instead of being dropped
 silently.
 """
@@ -19,14 +20,42 @@ from adledger.sources.paths import exists
 from adledger.sources.tables import CHANNELS, GA4_TRAFFIC, IMPRESSIONS, ORDERS_REFUNDS, check_schema
 
 
-def _writers(df: DataFrame, *cols: str) -> DataFrame:
+# Rows one writer task takes before a partition value is spread over several tasks.
+ROWS_PER_WRITER = 2_000_000
+# Most heavy partition values broadcast to the writers; more go through a shuffled join.
+MAX_BROADCAST_GROUPS = 100_000
+
+
+def _writers(df: DataFrame, *cols: str, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
     """Hash rows on the partition columns into a fixed number of writer tasks.
 
     The explicit count keeps adaptive execution from coalescing a small input into a single
-    task that would then write every partition folder one after another.
+    task that would then write every partition folder one after another. A partition value
+    holding more than ``rows_per_writer`` rows (one day of a very large account, say) is
+    spread over ``ceil(rows / rows_per_writer)`` tasks, each writing its own file into the
+    same folder, so no single task writes a hot value alone. Finding those values costs one
+    aggregation over the partition columns only; there are at most ``rows / rows_per_writer``
+    of them, and they are broadcast only when their checked count is small.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    heavy = (df.groupBy(*cols).count().where(F.col("count") > rows_per_writer)
+             .select(*[F.col(c).alias(f"_h_{c}") for c in cols],
+                     F.ceil(F.col("count") / F.lit(rows_per_writer)).alias("_spread"))
+             .persist())
+    if heavy.limit(1).count() == 0:
+        heavy.unpersist()
+        return df.repartition(n, *cols)
+    side = F.broadcast(heavy) if heavy.count() <= MAX_BROADCAST_GROUPS else heavy
+    match = None
+    for c in cols:
+        cond = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
+        match = cond if match is None else match & cond
+    spread = F.coalesce(F.col("_spread"), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), spread)
+    return (df.join(side, match, "left")
+            .withColumn("_salt", salt)
+            .repartition(n, *cols, "_salt")
+            .select(*df.columns))
 
 
 def _reason(conditions: list[tuple[F.Column, str]]) -> F.Column:
