@@ -25,8 +25,6 @@ def scale_dir(name: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", "adledger-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adledger-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
