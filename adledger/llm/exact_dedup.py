@@ -9,7 +9,7 @@ existing digest are then compared byte for byte with the text of the row that st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +54,7 @@ class DigestStore:
         self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         arrivals = table_stream(self.spark, f"{self.folder}/landing", LANDING)
         state = (arrivals.groupBy("digest")
-                 .agg(F.min(F.struct("doc_id", "locator")).alias("first"),
+                 .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "locator")).alias("first"),
                       F.count("*").alias("group_size"))
                  .select("digest", F.col("first.doc_id").alias("keep_id"),
                          F.col("first.locator").alias("locator"), "group_size"))
@@ -108,6 +108,20 @@ def _resolved(records: DataFrame, groups: DataFrame, other: DataFrame) -> DataFr
                     F.col("digest").alias("text_sha256")))
 
 
+def first_copies(docs: DataFrame, digest=digest_of) -> DataFrame:
+    """``docs`` with one row of each text, all columns as they are: that of the smallest ``doc_id``.
+
+    Of rows that repeat both text and ``doc_id`` one stays.
+    """
+    found = deduplicate(docs.select("doc_id", "text"), digest=digest)
+    gone = found.where("not kept").select(F.struct("doc_id", "text_sha256").alias("which"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        "doc_id", digest(normalised(F.col("text"))).alias("text_sha256")).alias("which"))
+    again = Window.partitionBy("which").orderBy(F.lit(0))
+    return (rows.join(gone.distinct(), "which", "left_anti")
+            .withColumn("turn", F.row_number().over(again)).where("turn = 1").select("row.*"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-copy groups over the ``documents`` table."""
     return deduplicate(table(spark, folder, "documents"))
