@@ -23,7 +23,11 @@ LANDING = T.StructType([
 STATE = T.StructType([
     T.StructField("digest", T.StringType()), T.StructField("keep_id", T.LongType()),
     T.StructField("locator", T.StringType()), T.StructField("group_size", T.LongType())])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; each partition's database is closed after its commit, so idle ones hold no space.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def normalised(text: Column) -> Column:
@@ -51,14 +55,21 @@ class DigestStore:
         """Add (digest, doc_id, locator) records and update the state for all of them."""
         records.select(*[F.col(f.name).cast(f.dataType) for f in LANDING.fields]) \
             .write.mode("append").parquet(f"{self.folder}/landing")
-        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        before = {name: self.spark.conf.get(name, None) for name in STATE_CONF}
         arrivals = table_stream(self.spark, f"{self.folder}/landing", LANDING)
         state = (arrivals.groupBy("digest")
                  .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "locator")).alias("first"),
                       F.count("*").alias("group_size"))
                  .select("digest", F.col("first.doc_id").alias("keep_id"),
                          F.col("first.locator").alias("locator"), "group_size"))
-        run_until_caught_up(state, f"{self.folder}/checkpoint", batch_writer=self.log.write_batch)
+        try:
+            for name, value in STATE_CONF.items():
+                self.spark.conf.set(name, value)
+            run_until_caught_up(state, f"{self.folder}/checkpoint",
+                                batch_writer=self.log.write_batch)
+        finally:
+            for name, value in before.items():
+                self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
 
     def groups(self) -> DataFrame:
         """Per digest: the identifier that stays, its content locator and the rows seen."""
