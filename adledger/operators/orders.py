@@ -5,38 +5,40 @@ with a refund date wins, and any remaining tie is broken by the other columns. P
 is a max over a struct, which is associative and commutative: merging the export in any
 split into batches, in any order, or twice, gives the same table.
 
-The target is bucketed by a hash of ``order_id`` and versioned by batch: a batch writes
-only the buckets it touches, into ``v=<batch>/bucket=<k>``, and readers take the newest
-version of each bucket. Replaying a batch rewrites the same folders, so a retried
-micro-batch changes nothing. Rows without an order id go to a reject table with a reason.
+The target is bucketed by a hash of ``order_id`` and versioned: each merge writes only the
+buckets it touches, into the next free ``v=<n>/bucket=<k>``, and readers take the newest
+finished version of each bucket. A replayed batch is merged once more, which changes nothing.
+Rows without an order id go to a reject table with a reason.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators.marketing import latest_order_versions
-from adledger.sources.paths import subfolders
+from adledger.sources.paths import exists, subfolders
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
-def _latest_bucket_versions(spark: SparkSession, target: str,
-                            before: int | None = None) -> dict[int, int]:
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    return sorted(int(name[2:]) for name in subfolders(spark, target) if name.startswith("v="))
+
+
+def _latest_bucket_versions(spark: SparkSession, target: str) -> dict[int, int]:
     newest: dict[int, int] = {}
-    for version_dir in subfolders(spark, target):
-        if not version_dir.startswith("v="):
+    for version in _versions(spark, target):
+        folder = os.path.join(target, f"v={version}")
+        if not exists(spark, os.path.join(folder, "_SUCCESS")):
             continue
-        version = int(version_dir[2:])
-        if before is not None and version >= before:
-            continue
-        for bucket_dir in subfolders(spark, os.path.join(target, version_dir)):
+        for bucket_dir in subfolders(spark, folder):
             if bucket_dir.startswith("bucket="):
                 bucket = int(bucket_dir[len("bucket="):])
                 newest[bucket] = max(newest.get(bucket, -1), version)
@@ -44,13 +46,9 @@ def _latest_bucket_versions(spark: SparkSession, target: str,
 
 
 def read_target(spark: SparkSession, target: str, schema: T.StructType,
-                only_buckets: set[int] | None = None, before: int | None = None) -> DataFrame:
-    """The current table: the newest version folder of every bucket (only those listed).
-
-    With ``before``, versions at or after it are ignored, so a replayed batch reads the
-    state it started from and never a folder it is about to rewrite.
-    """
-    newest = _latest_bucket_versions(spark, target, before)
+                only_buckets: set[int] | None = None) -> DataFrame:
+    """The current table: the newest finished version of every bucket (only those listed)."""
+    newest = _latest_bucket_versions(spark, target)
     paths = [os.path.join(target, f"v={v}", f"bucket={b}") for b, v in sorted(newest.items())
              if only_buckets is None or b in only_buckets]
     if not paths:
@@ -58,27 +56,32 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(*paths)
 
 
-def merge_into(batch: DataFrame, target: str, rejects: str, version: str,
+def merge_into(batch: DataFrame, target: str, rejects: str, batch_name: str | None = None,
                buckets: int = 64) -> None:
-    """Merge one batch of order rows into the bucketed, versioned target table."""
+    """Merge one batch of order rows into the bucketed, versioned target table.
+
+    ``batch_name`` identifies the batch among all that go to ``rejects``, so that a replay
+    replaces its rejected rows; without one the batch counts as new.
+    """
     spark = batch.sparkSession
+    version = max(_versions(spark, target), default=-1) + 1
     schema = T.StructType(list(batch.schema.fields))
     (batch.where(F.col("order_id").isNull())
      .withColumn("reason", F.lit("order_id is NULL"))
-     .write.mode("overwrite").parquet(os.path.join(rejects, f"v={version}")))
+     .write.mode("overwrite").parquet(os.path.join(rejects, f"batch={batch_name or uuid.uuid4().hex}")))
     winners = latest_order_versions(batch).withColumn("bucket", _bucket(buckets)).persist()
     touched = {r["bucket"] for r in winners.select("bucket").distinct().collect()}
     if touched:
-        current = read_target(spark, target, schema, touched, before=int(version))
+        current = read_target(spark, target, schema, touched)
         merged = latest_order_versions(current.unionByName(winners.drop("bucket")))
         (merged.withColumn("bucket", _bucket(buckets))
-         .write.mode("overwrite").partitionBy("bucket")
+         .write.mode("errorifexists").partitionBy("bucket")
          .parquet(os.path.join(target, f"v={version}")))
     winners.unpersist()
 
 
-def merge_order_refunds(orders: DataFrame, target: str, rejects: str, version: int = 0,
+def merge_order_refunds(orders: DataFrame, target: str, rejects: str,
                         buckets: int = 64) -> DataFrame:
-    """Merge a whole export into ``target`` and return the resulting table."""
-    merge_into(orders, target, rejects, str(version), buckets)
+    """Merge a whole export into ``target``, new or not, and return the resulting table."""
+    merge_into(orders, target, rejects, buckets=buckets)
     return read_target(orders.sparkSession, target, orders.schema)
