@@ -68,6 +68,17 @@ def seed_match_keys(impressions: DataFrame, scope=SCOPE, agent_chars: int = 60)
                        "client_ip_address", "fingerprint")
 
 
+def _join_usable(rows: DataFrame, labels: DataFrame, scope, key: str, usable) -> DataFrame:
+    """Left join on a text key in which rows whose key is not usable match nothing.
+
+    Such rows are common, and joined as they are they would all meet in one task. Each gets a
+    key of its own instead, behind a NUL character that no real key starts with.
+    """
+    own = F.concat(F.lit("\0"), F.xxhash64(*[F.col(c) for c in rows.columns]).cast("string"))
+    return (rows.withColumn("_key", F.when(usable, F.col(key)).otherwise(own))
+            .join(labels.withColumnRenamed(key, "_key"), [*scope, "_key"], "left").drop("_key"))
+
+
 def shared_key_labels(keys: DataFrame, key: str, scope=SCOPE) -> DataFrame:
     """Per usable key on two or more key rows: smallest non-NULL label and the row count."""
     usable = keys.where(F.col(key).isNotNull() & (F.col(key) != ""))
@@ -80,7 +91,7 @@ def propagate_label(keys: DataFrame, key: str, scope=SCOPE) -> DataFrame:
     """Key rows whose key is shared take the group's smallest label (one pass, same rows)."""
     labels = (shared_key_labels(keys, key, scope)
               .select(*scope, key, F.col("master_ind").alias("_shared")))
-    joined = keys.join(labels, [*scope, key], "left")
+    joined = _join_usable(keys, labels, scope, key, F.col(key) != "")
     return joined.select(*scope, F.coalesce("_shared", "master_ind").alias("master_ind"),
                          "cookie_id", "click_id", "client_ip_address", "fingerprint")
 
@@ -104,7 +115,7 @@ def heavy_cookies(impressions: DataFrame, limit: int = 150) -> DataFrame:
 def suppress_heavy_fingerprints(keys: DataFrame, heavy: DataFrame) -> DataFrame:
     """Blank the fingerprint of key rows whose cookie is heavy; nothing else changes."""
     flags = heavy.select("cookie_id", F.lit(True).alias("_heavy"))
-    joined = keys.join(flags, "cookie_id", "left")
+    joined = _join_usable(keys, flags, [], "cookie_id", F.col("cookie_id").isNotNull())
     usable = F.col("fingerprint").isNotNull() & (F.col("fingerprint") != "")
     blanked = F.when(F.col("_heavy") & usable, F.lit("")).otherwise(F.col("fingerprint"))
     scope_cols = [c for c in keys.columns if c not in KEY_COLUMNS]
@@ -124,7 +135,8 @@ def rewrite_cookies(impressions: DataFrame, label_map: DataFrame, scope=SCOPE,
                     keep_original: bool = False) -> DataFrame:
     """Replace each cookie by its label; cookies without key rows and NULL cookies stay."""
     labels = label_map.select(*scope, "cookie_id", F.col("master_ind").alias("_label"))
-    joined = impressions.join(labels, [*scope, "cookie_id"], "left")
+    joined = _join_usable(impressions, labels, scope, "cookie_id",
+                          F.col("cookie_id").isNotNull())
     cols = [F.coalesce("_label", "cookie_id").alias("cookie_id") if c == "cookie_id" else F.col(c)
             for c in impressions.columns]
     if keep_original:
@@ -196,8 +208,7 @@ def _is_star_forest(edges: DataFrame, scope) -> bool:
     return per_node.where(broken).limit(1).count() == 0
 
 
-def identity_components(suppressed: DataFrame, scope=SCOPE, stage=None,
-                        max_rounds: int = 200) -> DataFrame:
+def identity_components(suppressed: DataFrame, scope=SCOPE, stage=None) -> DataFrame:
     """Transitive groups of cookies linked by shared click ids or fingerprints.
 
     Each key shared by two or more cookies first becomes a star: its cookies are linked to
@@ -227,12 +238,8 @@ def identity_components(suppressed: DataFrame, scope=SCOPE, stage=None,
     edges = stage(holders.join(roots, [*keys, "key"])
                   .where(F.col("cookie_id") != F.col("lo"))
                   .select(*keys, F.col("cookie_id").alias("hi"), "lo").distinct())
-    for _ in range(max_rounds):
-        if _is_star_forest(edges, keys):
-            break
+    while not _is_star_forest(edges, keys):
         edges = stage(_star_round(edges, keys))
-    else:
-        raise RuntimeError("identity components did not converge")
     centre = edges.select(*keys, F.col("hi").alias("cookie_id"), F.col("lo").alias("_centre"))
     return (cookies.join(centre, [*keys, "cookie_id"], "left")
             .select(*keys, "cookie_id",
@@ -267,6 +274,7 @@ def identity_merge_summary(stitched_with_original: DataFrame, heavy: DataFrame)
         .alias("rows_relabelled"))
     heavy_in_account = (stitched_with_original
                         .select("account_id", F.col("original_cookie_id").alias("cookie_id"))
+                        .distinct()
                         .join(heavy.select("cookie_id"), "cookie_id", "left_semi")
                         .groupBy("account_id")
                         .agg(F.count_distinct("cookie_id").alias("heavy_cookies")))
