@@ -254,8 +254,8 @@ def stitch_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "stitch_all_accounts")
     (stitched.hint("rebalance", "account_id")
      .write.partitionBy("account_id").parquet(out))
-    columns = [f.name for f in _impressions(spark, folder).schema.fields]
-    return spark.read.parquet(out).select(*columns)
+    schema = _impressions(spark, folder).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
 
 
 def identity_merge_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def clean_mail_attachments(versions: DataFrame, report_files: DataFrame, out_roo
     """Clean the stored files of versioned attachments and write one output per attachment.
 
     Attachments whose file is missing, unsupported or unreadable produce no cells; their
-    outcome is kept in the returned status table.
+    outcome stands in the status table, which is written beside the cleaned files.
     """
     stored = report_files.join(versions.select("path").distinct(), "path", "left_semi")
     parsed = cut_lineage(reports.parse_reports(stored))
@@ -91,9 +91,11 @@ def clean_mail_attachments(versions: DataFrame, report_files: DataFrame, out_roo
     lines = sinks.csv_lines(out_cells.withColumnRenamed("file_name", "file"),
                             heads.withColumnRenamed("file_name", "file"), ["file", "version"])
     sinks.sink_csv_files(lines, target, ["file", "version"])
+    outcomes = sinks.run_folder(out_root, "mail_outcomes", run_id)
+    status.write.mode("errorifexists").parquet(outcomes)
     cells_out = out_cells.select("message_id", "version", "file_name", "path", "row_number",
                                  "column_index", "column_name", "value", "clean_value")
-    return {"cells": cells_out, "status": status, "location": target}
+    return {"cells": cells_out, "status": status, "location": target, "outcomes": outcomes}
 
 
 # ---------------------------------------------------------------- jobs: files

@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import os
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adledger.sources.paths import exists
 from adledger.sources.tables import CHANNELS, GA4_TRAFFIC, IMPRESSIONS, ORDERS_REFUNDS, check_schema
@@ -22,8 +25,6 @@ from adledger.sources.tables import CHANNELS, GA4_TRAFFIC, IMPRESSIONS, ORDERS_R
 
 # Rows one writer task takes before a partition value is spread over several tasks.
 ROWS_PER_WRITER = 2_000_000
-# Most heavy partition values broadcast to the writers; more go through a shuffled join.
-MAX_BROADCAST_GROUPS = 100_000
 
 
 def _writers(df: DataFrame, *cols: str, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
@@ -33,29 +34,16 @@ def _writers(df: DataFrame, *cols: str, rows_per_writer: int = ROWS_PER_WRITER)
     task that would then write every partition folder one after another. A partition value
     holding more than ``rows_per_writer`` rows (one day of a very large account, say) is
     spread over ``ceil(rows / rows_per_writer)`` tasks, each writing its own file into the
-    same folder, so no single task writes a hot value alone. Finding those values costs one
-    aggregation over the partition columns only; there are at most ``rows / rows_per_writer``
-    of them, and they are broadcast only when their checked count is small.
+    same folder, so no single task writes a hot value alone. The spread comes from one
+    aggregation over the partition columns.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = (df.groupBy(*cols).count().where(F.col("count") > rows_per_writer)
-             .select(*[F.col(c).alias(f"_h_{c}") for c in cols],
-                     F.ceil(F.col("count") / F.lit(rows_per_writer)).alias("_spread"))
-             .persist())
-    if heavy.limit(1).count() == 0:
-        heavy.unpersist()
-        return df.repartition(n, *cols)
-    side = F.broadcast(heavy) if heavy.count() <= MAX_BROADCAST_GROUPS else heavy
-    match = None
-    for c in cols:
-        cond = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
-        match = cond if match is None else match & cond
-    spread = F.coalesce(F.col("_spread"), F.lit(1))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), spread)
-    return (df.join(side, match, "left")
-            .withColumn("_salt", salt)
-            .repartition(n, *cols, "_salt")
-            .select(*df.columns))
+    groups = (df.groupBy(*cols).agg(F.ceil(F.count("*") / F.lit(rows_per_writer)).alias("_spread"))
+              .select(*[F.col(c).alias(f"_h_{c}") for c in cols], "_spread"))
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in cols])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce("_spread", F.lit(1)))
+    return (df.join(groups, match, "left").withColumn("_salt", salt)
+            .repartition(n, *cols, "_salt").select(*df.columns))
 
 
 def _reason(conditions: list[tuple[F.Column, str]]) -> F.Column:
@@ -83,6 +71,7 @@ def load_orders_refunds(raw: DataFrame, out: str) -> dict:
     counts = spark.createDataFrame(
         [(raw.count(), written.count(), spark.read.parquet(rejects).count())],
         "read long, written long, rejected long")
+    counts.write.mode("errorifexists").parquet(os.path.join(out, "counts"))
     columns = [f.name for f in ORDERS_REFUNDS.fields] + ["order_day"]
     return {"table": written.select(*columns), "rejects": rejects, "counts": counts}
 
@@ -104,16 +93,16 @@ def load_impressions(raw: DataFrame, table: str) -> DataFrame:
     dynamic partition pruning limits it to the partitions the new export touches.
     """
     spark = raw.sparkSession
+    schema = T.StructType([*IMPRESSIONS.fields, T.StructField("impression_day", T.DateType())])
     rows = (check_schema(raw, IMPRESSIONS, "impressions")
             .withColumn("impression_day", F.to_date("impression_date_time")))
     if exists(spark, table):
-        loaded = spark.read.parquet(table).select("account_id", "impression_day",
+        loaded = spark.read.schema(schema).parquet(table).select("account_id", "impression_day",
                                                   "impression_id")
         rows = rows.join(loaded, ["account_id", "impression_day", "impression_id"], "left_anti")
     (_writers(rows, "account_id", "impression_day")
      .write.mode("append").partitionBy("account_id", "impression_day").parquet(table))
-    columns = [f.name for f in IMPRESSIONS.fields] + ["impression_day"]
-    return spark.read.parquet(table).select(*columns)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
 def validate_channel_costs(raw: DataFrame) -> DataFrame:

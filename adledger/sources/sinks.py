@@ -64,14 +64,3 @@ def sink_csv_files(lines: DataFrame, folder: str, keys: list[str]) -> None:
      .option("lineSep", "\n")
      .partitionBy(*keys)
      .text(folder))
-
-
-def sink_versioned(df: DataFrame, root: str, source: str, run_id: str,
-                   partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as Parquet under its own source and run folder; never overwrites."""
-    folder = run_folder(root, source, run_id)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    return folder

@@ -109,10 +109,3 @@ def scan_table(spark: SparkSession, folder: str, name: str,
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-def materialize_stage(df: DataFrame, name: str) -> DataFrame:
-    """Keep a named intermediate result for later steps (temporary view over a cached frame)."""
-    kept = df.persist()
-    kept.createOrReplaceTempView(name)
-    return kept
