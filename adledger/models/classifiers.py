@@ -52,8 +52,8 @@ def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str],
         lr = lr.setWeightCol(weight)
     stages.append(lr)
     training = rows.where(F.col("split") == TRAIN)
-    if training.limit(1).count() == 0:
-        training = rows
+    if training.isEmpty():
+        raise ValueError("no rows to train on outside the holdout")
     model = Pipeline(stages=stages).fit(training)
     scored = model.transform(rows)
     return scored.withColumn("probability", vector_to_array("probability")[1])
@@ -103,22 +103,28 @@ def refund_risk_model(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- conversion propensity
 
 def session_features(traffic: DataFrame) -> DataFrame:
-    """One row per (channel, session) with activity measures and whether it converted."""
+    """One row per (channel, session) with activity measures and whether it converted.
+
+    The measures leave purchase hits out: they are there only in sessions that converted.
+    """
+    browsing = F.col("transaction_id").isNull()
     sessions = (traffic.where(F.col("session_id").isNotNull())
                 .groupBy("channel_id", "session_id")
                 .agg(F.count("*").alias("hits"),
-                     F.count_distinct("user_pseudo_id").alias("users"),
+                     F.greatest(F.count_if(browsing), F.lit(1)).alias("views"),
+                     F.greatest(F.count_distinct(F.when(browsing, F.col("user_pseudo_id"))),
+                                F.lit(1)).alias("users"),
                      F.min("event_time").alias("first_hit"),
-                     F.max("event_time").alias("last_hit"),
+                     F.max(F.when(browsing, F.col("event_time"))).alias("last_hit"),
                      F.max(F.col("transaction_id").isNotNull()).alias("converted")))
     seconds = (F.unix_timestamp(F.col("last_hit").cast("timestamp"))
                - F.unix_timestamp(F.col("first_hit").cast("timestamp")))
     return sessions.select(
         "channel_id", "session_id", "hits", "first_hit",
         F.coalesce(F.col("channel_id").cast("string"), F.lit("(none)")).alias("channel_key"),
-        F.log1p(F.col("hits").cast("double")).alias("log_hits"),
+        F.log1p(F.col("views").cast("double")).alias("log_hits"),
         F.col("users").cast("double").alias("users_d"),
-        F.log1p(F.coalesce(seconds, F.lit(0)).cast("double")).alias("log_seconds"),
+        F.log1p(F.greatest(F.coalesce(seconds, F.lit(0)), F.lit(0)).cast("double")).alias("log_seconds"),
         F.hour("first_hit").cast("double").alias("hour"),
         F.dayofweek("first_hit").cast("double").alias("weekday"),
         F.col("converted").cast("double").alias("converted_d"),

@@ -22,7 +22,8 @@ def approx_distinct(col, lg_k: int = 16):
     sketch (at most ~32 KB, exact list mode while a group is small) that merges map-side,
     so memory per group stays fixed however many rows a hot group holds.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    value = F.concat(F.lit("="), F.col(col) if isinstance(col, str) else col)  # "" counts as well
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_session_conversions(traffic: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adledger.models import classifiers
 from adledger.operators import audits, estimates, identity, marketing
 from adledger.plans import insights
-from conftest import scale_dir
+from sample_tables import scale_dir
 
 
 def _within(estimate, exact, rel):

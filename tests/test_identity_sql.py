@@ -6,7 +6,7 @@ import pytest
 
 from adledger.plans import identity as i
 from compare import assert_same_rows
-from conftest import duck, scale_dir
+from sample_tables import duck, scale_dir
 
 CASES = [
     (i.account_impressions, i.ACCOUNT_IMPRESSIONS_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from adledger.plans import marketing as m
 from compare import assert_same_rows
-from conftest import duck, scale_dir
+from sample_tables import duck, scale_dir
 
 CASES = [
     (m.orders_by_country, m.ORDERS_BY_COUNTRY_SQL),

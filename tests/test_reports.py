@@ -15,7 +15,7 @@ from adledger.operators import cleaning
 from adledger.plans import reports as jobs
 from adledger.sources import reports
 from adledger.sources.tables import REPORT_FILES
-from conftest import scale_dir
+from sample_tables import scale_dir
 
 
 def brute_force_csv(content: bytes):

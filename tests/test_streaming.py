@@ -16,7 +16,7 @@ from adledger.sources.tables import GA4_TRAFFIC, ORDERS_REFUNDS, REPORT_FILES
 from adledger.streaming import jobs
 from adledger.streaming.core import table_stream
 from compare import assert_same_rows
-from conftest import scale_dir
+from sample_tables import scale_dir
 
 
 def _split_into_files(spark, table: str, folder: str, pieces: int, schema):
@@ -74,8 +74,8 @@ def test_merge_is_independent_of_batches_and_replays(spark, scratch):
     from adledger.operators.orders import merge_into, read_target
     for version, path in zip([0, 1, 2], reversed(paths)):
         merge_into(spark.read.parquet(path), target, rejects, str(version))
-    merge_into(spark.read.parquet(paths[0]), target, rejects, "3")
-    merge_into(spark.read.parquet(paths[0]), target, rejects, "3")
+    merge_into(spark.read.parquet(paths[0]), target, rejects, "0")
+    merge_into(spark.read.parquet(paths[0]), target, rejects, "0")
     batched = read_target(spark, target, ORDERS_REFUNDS)
     assert_same_rows(batched.collect(), once.collect())
     assert once.where(F.col("order_id").isNull()).count() == 0

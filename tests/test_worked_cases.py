@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adledger.operators import identity as ident
 from adledger.operators import marketing
 from adledger.sources.tables import CHANNELS, GA4_TRAFFIC, IMPRESSIONS, ORDERS_REFUNDS
-from conftest import scale_dir
+from sample_tables import scale_dir
 
 
 def _orders(spark):
