@@ -104,12 +104,13 @@ def _loaded(stored: bytes) -> bytes:
     return np.frombuffer(stored, f"<u{stored[0]}", offset=1).astype("<u4").tobytes()
 
 
-def queue_positions(tokens: DataFrame, per_bucket: int = 50_000) -> DataFrame:
+def queue_positions(tokens: DataFrame) -> DataFrame:
     """``row_key, queue, begin, doc_tokens``: where each document starts in its source's queue.
 
-    A queue is summed in hash buckets first, so a source with most of the rows is spread out.
+    A queue is summed in hash buckets first, so a source with most of the rows is spread out. There
+    are about as many buckets as rows in a full one, which bounds both sums by the root of the rows.
     """
-    buckets = tokens.count() // per_bucket + 1
+    buckets = int(tokens.count() ** 0.5) + 1
     rows = tokens.select(
         "row_key", "doc_tokens", F.pmod(F.xxhash64("row_key"), F.lit(buckets)).alias("bucket"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"))
@@ -201,7 +202,9 @@ def pack(docs: DataFrame, tokenizer_path: str, mixture: dict[str, float] | None
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32",
                                              "doc_tokens", "sequence_id", "offset"])
 
-    return (tokens.select("row_key", "doc_id", "doc_tokens", "ids").join(by_row, "row_key")
+    # The pieces grow with the corpus, so they are never broadcast.
+    return (tokens.select("row_key", "doc_id", "doc_tokens", "ids")
+            .join(by_row.hint("merge"), "row_key")
             .mapInPandas(digests, "doc_id long, start long, length long, ids_crc32 long, "
                                   "doc_tokens long, sequence_id long, offset long"))
 
