@@ -130,13 +130,20 @@ def restore(token: str, model: np.ndarray) -> str:
 
 
 class Words(dict):
-    """Restored words of each token, as a tuple; tokens seen before are looked up."""
+    """Restored words of each token, as a tuple; tokens seen before are looked up.
+
+    When full, it starts anew and takes tokens that return from the ``older`` words.
+    """
 
     def __init__(self, model: np.ndarray):
         super().__init__()
         self.model = model
+        self.older: dict[str, tuple[str, ...]] = {}
 
     def __missing__(self, token: str) -> tuple[str, ...]:
+        if token in self.older:
+            self[token] = found = self.older[token]
+            return found
         core = _EDGES.sub("", token)
         if _ODD.search(core):
             letters = sum(c.isalpha() for c in core)
@@ -148,6 +155,7 @@ class Words(dict):
     def of(self, text: str) -> list[tuple[str, ...]]:
         """The words of every token of a text, with spelled-out words joined."""
         if len(self) > CACHED_TOKENS:
+            self.older = dict(self)
             self.clear()
         text = text.lower()
         found = [self[x] for x in text.split()]
