@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from adledger.llm.storage import staged, table
 from adledger.llm.texthash import chunks
 
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 150_000
 
 
 class ChunkTokenizer:
@@ -62,12 +61,6 @@ class ChunkTokenizer:
             at += 4 * len(found)
 
 
-@cache
-def chunk_tokenizer(path: str) -> ChunkTokenizer:
-    """One tokenizer for all tasks of a Python worker, so each finds the chunks of earlier ones."""
-    return ChunkTokenizer(path)
-
-
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``row_key, doc_id, source, doc_tokens, ids``: each text's ids and a closing ``end_id``.
 
@@ -76,10 +69,10 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = chunk_tokenizer(tokenizer_path)
+        tokenizer = ChunkTokenizer(tokenizer_path)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
-            for low, high in chunks(texts):
+            for low, high in chunks(texts, 1 << 18):
                 part = batch.iloc[low:high]
                 ids = [x + end for x in tokenizer.encode(texts[low:high])]
                 small = [np.frombuffer(x, "<u4") for x in ids]
