@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adledger.plans import attribution
 from adledger.plans import marketing as m
 from compare import assert_same_rows
 from sample_tables import duck, scale_dir
@@ -35,6 +36,8 @@ CASES = [
     (m.transaction_fanout, m.TRANSACTION_FANOUT_SQL),
     (m.unattributed_orders, m.UNATTRIBUTED_ORDERS_SQL),
     (m.multi_channel_sessions, m.MULTI_CHANNEL_SESSIONS_SQL),
+    (attribution.product_refunds, attribution.PRODUCT_REFUNDS_SQL),
+    (attribution.multi_touch_revenue, attribution.MULTI_TOUCH_REVENUE_SQL),
 ]
 
 
