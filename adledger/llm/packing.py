@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,45 +19,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger.llm.storage import staged, table
-from adledger.llm.texthash import chunks
 
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 400_000
 
 
 class ChunkTokenizer:
-    """A ``tokenizers`` file applied to blank-separated chunks, whose ids are kept.
+    """A ``tokenizers`` file applied to blank-separated chunks, each encoded once and kept.
 
     The vocabulary never spans white space, so a text's ids are those of its chunks in order.
-    Chunks not met for a while are forgotten: when ``recent`` is full it becomes ``older``, from
-    which chunks that are met again return.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.encoder = Tokenizer.from_file(path)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.kept: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        wanted = set().union(*split)
-        missing = wanted.difference(self.recent)
-        if len(self.recent) + len(missing) > CACHED_CHUNKS:
-            self.older, self.recent, missing = self.recent, {}, wanted
-        known = missing.intersection(self.older)
-        self.recent.update((c, self.older[c]) for c in known)
-        self._learn(list(missing - known))
-        return [b"".join(map(self.recent.__getitem__, parts)) for parts in split]
-
-    def _learn(self, new: list[str]) -> None:
-        ids = [x.ids for x in self.encoder.encode_batch_fast(new, add_special_tokens=False)]
-        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        at = 0
-        for chunk, found in zip(new, ids):
-            self.recent[chunk] = joined[at:at + 4 * len(found)]
-            at += 4 * len(found)
+        kept, out = self.kept, []
+        for text in texts:
+            chunks = text.replace("\n", " ").split(" ")
+            new = [c for c in dict.fromkeys(chunks) if c not in kept]
+            if new:
+                if len(kept) + len(new) > CACHED_CHUNKS:
+                    kept.clear()
+                    new = list(dict.fromkeys(chunks))
+                for chunk, found in zip(new, self.encoder.encode_batch_fast(
+                        new, add_special_tokens=False)):
+                    kept[chunk] = np.array(found.ids, "<u4").tobytes()
+            out.append(b"".join([kept[c] for c in chunks]))
+        return out
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
@@ -71,10 +62,9 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = ChunkTokenizer(tokenizer_path)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for low, high in chunks(texts, 1 << 18):
-                part = batch.iloc[low:high]
-                ids = [x + end for x in tokenizer.encode(texts[low:high])]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                ids = [x + end for x in tokenizer.encode(part["text"].fillna("").tolist())]
                 small = [np.frombuffer(x, "<u4") for x in ids]
                 yield pd.DataFrame({
                     "row_key": part["row_key"], "doc_id": part["doc_id"],
