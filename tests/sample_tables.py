@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ("orders_refunds", "order_items", "ga4_traffic", "channels", "impressions", "messages", "report_files")
+TABLES = ("orders_refunds", "order_items", "ga4_traffic", "channels", "impressions", "messages",
+          "report_files")
 
 
 def data_root() -> str:
