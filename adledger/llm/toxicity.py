@@ -32,9 +32,14 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
               "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
 SUBSTITUTED, DELETED, SPLIT, REPEATED, DOUBLED = 1.0, 3.0, 4.0, 0.5, 1.5
 
-_EDGES = re.compile(r"^(?:[^\w$@]+|[$@]{2,})+|(?:[^\w$]+|[$]{2,}|_+)+$")
+#: Punctuation around a token; symbols that may be letters are left to the search.
+_EDGES = re.compile(r"^(?:[^\w$@!|+€£]|_)+|(?:[^\w$@!|+€£]|_)+$")
 _ODD = re.compile(r"[\W\d_]|(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
+#: Amounts, dates and other plain numbers, which are no disguise.
+_NUMBER = re.compile(r"[+$€£]?\d+(?:[^\w@$!|+€£]+\d+)*[+$€£!]*")
+_PART = r"[^\s.,*~'/_-]{1,2}(?:[.,*~'/_-]+[^\s.,*~'/_-]{1,2})*+[.,*~'/_-]*+"
+#: Neighbouring fragments of one or two characters, over line ends too.
+_SPACED = re.compile(rf"(?<!\S){_PART}(?:\s+{_PART}(?!\S))+")
 
 
 def _codes() -> np.ndarray:
@@ -101,7 +106,8 @@ def _options(token: str) -> list[list[tuple[str, float]]]:
         else:
             found = [(x * n, SUBSTITUTED + n - 1) for x in STANDS_FOR.get(char, "")
                      for n in range(1, min(length, 2) + 1)]
-            found += [("", DELETED if found else 0.5), (" ", SPLIT)]
+            closing = char == "!" and run.end() == len(token)
+            found += [("", SUBSTITUTED if closing else DELETED if found else 0.5), (" ", SPLIT)]
         lattice.append(found)
     return lattice
 
@@ -129,6 +135,19 @@ def restore(token: str, model: np.ndarray) -> str:
     return "".join(reversed(pieces)).strip()
 
 
+def spelled_out(stretch: str) -> set[str]:
+    """What may be one word among short fragments, of which two or more are lone characters.
+
+    Short words can stand before and after a spelled-out one, so it is also read without them.
+    """
+    parts = stretch.split()
+    lone = [i for i, x in enumerate(parts) if len(x) != 2]
+    if len(lone) < 2:
+        return set()
+    return {" ".join(parts), " ".join(parts[lone[0]:]), " ".join(parts[:lone[-1] + 1]),
+            " ".join(parts[lone[0]:lone[-1] + 1])}
+
+
 class Words(dict):
     """Restored words of each token, as a tuple; tokens seen before are looked up.
 
@@ -145,10 +164,8 @@ class Words(dict):
             self[token] = found = self.older[token]
             return found
         core = _EDGES.sub("", token)
-        if _ODD.search(core):
-            letters = sum(c.isalpha() for c in core)
-            plain = len(core) > 64 or letters < 2
-            core = core if plain else restore(core, self.model)
+        if _ODD.search(core) and not _NUMBER.fullmatch(core):
+            core = restore(core, self.model)
         self[token] = found = tuple(core.split())
         return found
 
@@ -159,8 +176,7 @@ class Words(dict):
             self.clear()
         text = text.lower()
         found = [self[x] for x in text.split()]
-        return found + [tuple(restore(x[0], self.model).split()) for x in _SPACED.finditer(text)
-                        if len(x[0]) <= 128]
+        return found + [self[x] for part in _SPACED.finditer(text) for x in spelled_out(part[0])]
 
 
 def stems(words: set[str], shortest: int = 3, longest: int = 8) -> Counter:
@@ -315,8 +331,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) ->
     third and at most about ``per_label`` others of each label take part in fitting; the language
     model is counted over all texts. ``predicted`` is 1 from a score of 0.7. Null, empty and
     wordless texts get the score of texts without any sign. Repeated rows are scored each; extra
-    columns are ignored; an empty table gives no rows. Tokens over 64 characters are read as they
-    stand.
+    columns are ignored; an empty table gives no rows.
     """
     rules, model = learned(docs, labels, per_label)
 

@@ -10,7 +10,7 @@ from corpus_rows import ODD, SCHEMA, documents, sentence
 
 from adledger.llm.language_mixture import languages
 from adledger.llm.piece_transducer import PieceTransducer, encoded
-from adledger.llm.toxicity import restore, surprise, toxicity, trigram_counts, without_toxic
+from adledger.llm.toxicity import Words, restore, surprise, toxicity, trigram_counts, without_toxic
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -23,6 +23,17 @@ def test_disguised_words_are_restored(spark):
         assert restore(disguise, model).replace(" ", "") in ("grumbler", "grummbler")
 
 
+# Made up for this test, as above.
+def test_every_disguise_in_a_text_is_read(spark):
+    docs = documents(spark, [sentence(i) + " grumbler idiot trash" for i in range(40)])
+    words = Words(surprise(trigram_counts(docs)))
+    for text, plain in [("1d107", "idiot"), ("!d1ot", "idiot"), ("+rash", "trash"), ("idio+", "idiot"),
+                        ("i.d i o t", "idiot"), ("so i d\ni o t", "idiot"), ("id i o t", "idiot"),
+                        ("g" + "." * 70 + "rumbler", "grumbler"), ("trash!", "trash")]:
+        assert plain in {w for found in words.of(text) for w in found}, text
+    assert words.of("455 $1,455 2024-01-05") == [("455",), ("$1,455",), ("2024-01-05",)]
+
+
 def test_toxicity_on_held_out_documents(spark):
     bad = [i % 4 == 0 for i in range(240)]
     texts = [sentence(i) + (" grumbler " if b else " ") + sentence(i + 900)
