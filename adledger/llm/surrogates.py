@@ -36,10 +36,13 @@ _TITLED = "|".join(t for group in TITLES.values() for t in group)
 EMAIL = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+")
 SECRET = r"\b(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,128}\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
 CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![.-]?\d)"
+#: A number in the form +1 (234) 567-8901 ends there; in others no group begins the next entity.
+PHONE = (r"\+\d{1,3} ?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
+         r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
+         rf"(?:[ .-]?(?!{ADDRESS}|{SOCIAL}|{CARD}(?! \d{{4}}))\d{{2,4}}){{2,4}}\b|\(\d{{3}}\) ?\d{{3}}-\d{{4}}\b")
 NAME = rf"(?<=\b(?:{_TITLED})\.? )\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 ENTITY = "|".join((EMAIL, SECRET, ADDRESS, PHONE, ACCOUNT, SOCIAL, CARD, NAME))
 #: What any text with an entity holds; far cheaper to test.

@@ -72,6 +72,18 @@ def test_surrogates_keep_format_identity_and_distinctness(spark):
     assert [rows[i]["text"] for i in range(5, 6 + len(ODD))] == texts[4:]
 
 
+# The numbers and addresses are made up for this test.
+def test_entities_side_by_side_are_told_apart(spark):
+    phones = ["+1 (826) 555-4081", "+1 826 555 4081", "+49 171 555 2028"]
+    texts = [*phones, *(x + " 190.137.223.204" for x in phones), "190.137.223.204",
+             phones[0] + " 2024", phones[2] + " 4111 1111 1111 1111"]
+    rows = pseudonymised(documents(spark, texts), "key").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    assert [r["replaced"] for r in rows] == [1, 1, 1, 2, 2, 2, 1, 1, 2]
+    assert new[3:6] == [x + " " + new[6] for x in new[:3]]
+    assert new[7] == new[0] + " 2024" and new[8].startswith(new[2] + " ")
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [v.tolist() for v in draw.normal(size=(900, 8)) * draw.uniform(0.1, 3, (900, 1))]
