@@ -23,6 +23,11 @@ def _powers(base: int, count: int) -> np.ndarray:
 _POWERS = _powers(int(BASE), 1 << 16)
 
 
+def powers(places: np.ndarray) -> np.ndarray:
+    """The factor of a byte at each of these places in its word."""
+    return _POWERS[places & 0xFFFF]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser that spreads every input bit over the output."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -68,6 +73,6 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     begin = np.concatenate([[0], np.cumsum(length)[:-1]])
     letters = data[data > 32].astype(np.uint64) + np.uint64(1)
     inner = np.arange(len(letters)) - np.repeat(begin, length)
-    hashes = np.add.reduceat(letters * _POWERS[inner & 0xFFFF], begin)
+    hashes = np.add.reduceat(letters * powers(inner), begin)
     counts = np.diff(np.searchsorted(first, starts))
     return mix(hashes + length.astype(np.uint64)), counts
