@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators.marketing import latest_order_versions
-from adledger.sources.paths import exists, subfolders
+from adledger.sources.paths import data_files, exists, new_folder, remove_made, subfolders
 
 
 def _bucket(buckets: int):
@@ -76,10 +76,35 @@ def merge_into(batch: DataFrame, target: str, rejects: str, batch_name: str | No
         merged = latest_order_versions(current.unionByName(winners.drop("bucket")))
         (merged.withColumn("bucket", _bucket(buckets))
          .write.mode("errorifexists").partitionBy("bucket")
-         .parquet(os.path.join(target, f"v={version}")))
+         .parquet(new_folder(spark, os.path.join(target, f"v={version}"))))
     winners.unpersist()
 
 
+def compact_target(spark: SparkSession, target: str, schema: T.StructType,
+                   buckets: int = 64) -> None:
+    """Write every bucket once more as one file of a new version, unless they stand so already.
+
+    Readers switch to the new version when it is finished; merges go on after it.
+    """
+    newest = _latest_bucket_versions(spark, target)
+    if newest and (len(set(newest.values())) > 1 or data_files(spark, target) > len(newest)):
+        version = _versions(spark, target)[-1] + 1
+        (read_target(spark, target, schema).withColumn("bucket", _bucket(buckets))
+         .repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+         .parquet(new_folder(spark, os.path.join(target, f"v={version}"))))
+
+
+def remove_old_versions(spark: SparkSession, target: str) -> list[str]:
+    """Remove versions in which no bucket is current; call it when no reader uses them.
+
+    Only versions written by this process are removed. The others are returned.
+    """
+    used = set(_latest_bucket_versions(spark, target).values())
+    old = [os.path.join(target, f"v={v}") for v in _versions(spark, target)
+           if v not in used and v < max(used, default=0)]
+    return [folder for folder in old if not remove_made(spark, folder)]
+
+
 def merge_order_refunds(orders: DataFrame, target: str, rejects: str,
                         buckets: int = 64) -> DataFrame:
     """Merge a whole export into ``target``, new or not, and return the resulting table."""

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.sources.paths import exists
+from adledger.sources.paths import exists, new_folder, remove_made, subfolders
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -50,27 +51,69 @@ def drop_folder_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 class UpsertLog:
-    """An updatable sink: per-batch change folders plus a newest-value-per-key read."""
+    """An updatable sink: per-batch change folders plus a newest-value-per-key read.
+
+    Many small batches are compacted into a folder ``upto=N``, which holds the newest value of every
+    key up to batch N. It counts from the moment its ``_SUCCESS`` marker is there; from then on
+    readers take it and the batches after N, so they see a complete result at any time.
+    """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path
         self.keys = keys
 
+    def _folder(self, kind: str, number: int) -> str:
+        return os.path.join(self.path, f"{kind}={number}")
+
+    def _numbers(self, spark: SparkSession, kind: str) -> list[int]:
+        """Finished folders of a kind, in order."""
+        names = [n.partition("=") for n in subfolders(spark, self.path)]
+        numbers = sorted(int(number) for name, _, number in names if name == kind)
+        return [n for n in numbers if exists(spark, os.path.join(self._folder(kind, n), "_SUCCESS"))]
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        folder = new_folder(batch.sparkSession, self._folder("batch_id", batch_id))
+        batch.write.mode("overwrite").parquet(folder)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Newest value of every key (a partial-aggregated max over batch ids)."""
-        if not exists(spark, self.path):
+        base = self._numbers(spark, "upto")[-1:]
+        after = [n for n in self._numbers(spark, "batch_id") if not base or n > base[0]]
+        parts = [spark.read.schema(schema).parquet(self._folder("upto", n))
+                 .withColumn("batch_id", F.lit(n).cast("long")) for n in base]
+        if after:
+            with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+            parts.append(spark.read.schema(with_batch).option("basePath", self.path)
+                         .parquet(*[self._folder("batch_id", n) for n in after]))
+        if not parts:
             return spark.createDataFrame([], schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(self.path)
-        values = [f.name for f in schema.fields if f.name not in self.keys
-                  and f.name != "batch_id"]
-        newest = log.groupBy(*self.keys).agg(
+        values = [name for name in schema.names if name not in self.keys]
+        newest = reduce(DataFrame.unionByName, parts).groupBy(*self.keys).agg(
             F.max(F.struct("batch_id", *values)).alias("_newest"))
         return newest.select(*self.keys, *[F.col(f"_newest.{v}").alias(v) for v in values])
 
+    def compact(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Write the newest values up to the last finished batch as one folder, and switch to it.
+
+        Batches that a running stream adds meanwhile, or writes again after a failure, stay right:
+        later ones are read beside the new folder, earlier ones hold the values it already has.
+        """
+        batches, base = self._numbers(spark, "batch_id"), self._numbers(spark, "upto")
+        if batches and (not base or batches[-1] > base[-1]):
+            folder = new_folder(spark, self._folder("upto", batches[-1]))
+            self.current(spark, schema).write.mode("overwrite").parquet(folder)
+
+    def remove_superseded(self, spark: SparkSession) -> list[str]:
+        """Remove folders that the compacted one replaces; call it when no reader uses them.
+
+        Only folders written by this process are removed. The others are returned.
+        """
+        base = self._numbers(spark, "upto")
+        old = [self._folder("upto", n) for n in base[:-1]]
+        old += [self._folder("batch_id", n) for n in self._numbers(spark, "batch_id")
+                if base and n <= base[-1]]
+        return [folder for folder in old if not remove_made(spark, folder)]
+
 
 def run_until_caught_up(df: DataFrame, checkpoint: str, mode: str = "update",
                         batch_writer: Callable[[DataFrame, int], None] | None = None,
