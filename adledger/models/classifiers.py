@@ -10,11 +10,11 @@ held out from training.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.operators.marketing import latest_order_versions
@@ -175,8 +175,8 @@ def cookie_features(impressions: DataFrame, limit: int = 150) -> DataFrame:
         _hash_split(F.col("cookie_id")).alias("split"))
 
 
-def bot_cookie_classifier(impressions: DataFrame, limit: int = 150) -> DataFrame:
-    """Probability that each cookie is a bot or shared device, beyond the activity limit.
+def over_limit_classifier(impressions: DataFrame, limit: int = 150) -> DataFrame:
+    """Probability that each cookie looks like those over the activity limit, without reviewed labels.
 
     Rare positives are up-weighted by the inverse of their share, computed as one scalar.
     """
@@ -192,3 +192,90 @@ def bot_cookie_classifier(impressions: DataFrame, limit: int = 150) -> DataFrame
                          F.col("heavy").cast("boolean").alias("over_limit"),
                          F.col("probability").alias("bot_probability"),
                          (F.col("probability") >= 0.5).alias("predicted_bot"), "split")
+
+
+# ---------------------------------------------------------------- reviewed cookies
+
+REVIEWED_FEATURES = ["log_times", "log_accounts", "log_addresses", "log_clicks", "times_a_day",
+                     "night", "repeats", "close", "log_gap", "gap_spread"]
+
+
+def cookie_habits(impressions: DataFrame) -> DataFrame:
+    """``cookie_id, rows, impcnt`` and how the cookie behaves: where it shows up, when, how regularly.
+
+    Regularity is read from the gaps between its times within a day, so the history of a very active
+    cookie is sorted day by day and never in one piece.
+    """
+    rows = impressions.where(F.col("cookie_id").isNotNull())
+    time = F.col("impression_date_time")
+    spread = rows.groupBy("cookie_id").agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("account_id").alias("accounts"),
+        F.approx_count_distinct("client_ip_address").alias("addresses"),
+        F.approx_count_distinct(F.regexp_extract("custom_9", "(?i)gclid=([^&#]+)", 1)).alias("clicks"))
+    day = Window.partitionBy("cookie_id", "day").orderBy("at")
+    seconds = F.unix_seconds(F.col("at").cast("timestamp"))
+    gap = F.log1p((seconds - F.lag(seconds).over(day)).cast("double"))
+    gaps = (rows.where(time.isNotNull()).select("cookie_id", time.alias("at")).distinct()
+            .withColumn("day", F.to_date("at")).withColumn("gap", gap)
+            .groupBy("cookie_id").agg(
+                F.count("*").alias("impcnt"), F.count_distinct("day").alias("days"),
+                F.avg((F.hour("at") < 6).cast("double")).alias("night"),
+                F.avg(F.col("gap").isNotNull().cast("double")).alias("close"),
+                F.avg("gap").alias("log_gap"), F.stddev("gap").alias("gap_spread")))
+    zero = F.lit(0.0)
+    times = F.coalesce("impcnt", F.lit(0))
+    return spread.join(gaps, "cookie_id", "left").select(
+        "cookie_id", "rows", times.alias("impcnt"), F.log1p(times.cast("double")).alias("log_times"),
+        *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in ("accounts", "addresses", "clicks")],
+        F.coalesce(times / F.col("days"), zero).alias("times_a_day"), F.coalesce("night", zero).alias("night"),
+        (1 - times / F.col("rows")).alias("repeats"), F.coalesce("close", zero).alias("close"),
+        # No two times on one day, or only one gap: neither regular nor irregular.
+        F.coalesce("log_gap", F.lit(12.0)).alias("log_gap"),
+        F.coalesce("gap_spread", F.lit(1.0)).alias("gap_spread"))
+
+
+def reviewed_cookies(labelled: DataFrame) -> DataFrame:
+    """``cookie_id, automated``: 1 for bots and shared devices, 0 for people.
+
+    Cookies that reviewers never judged, or judged differently, are left out.
+    """
+    return (labelled.where(F.col("cookie_id").isNotNull() & F.col("label").isNotNull())
+            .groupBy("cookie_id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
+            .where("label = other")
+            .select("cookie_id", (F.col("label") != "person").cast("double").alias("automated")))
+
+
+def bot_cookie_classifier(impressions: DataFrame, labelled: DataFrame, limit: int = 150
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Scores of all cookies in ``impressions``, and those of reviewed cookies with their ``split``.
+
+    A random forest learns from the reviewed cookies outside the holdout, which reaches bots and
+    shared devices far below the activity limit. Both results have ``over_limit``, what the fixed
+    limit says, beside ``predicted_bot``.
+    """
+    reviewed = cut_lineage(cookie_habits(labelled).join(reviewed_cookies(labelled), "cookie_id")
+                           .withColumn("split", _hash_split(F.col("cookie_id"), 30)))
+    training = reviewed.where(F.col("split") == TRAIN)
+    if training.select("automated").distinct().count() < 2:
+        raise ValueError("the reviewed cookies outside the holdout are all of one kind")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="automated", numTrees=60,
+                                    maxDepth=6, seed=7)
+    model = Pipeline(stages=[VectorAssembler(inputCols=REVIEWED_FEATURES, outputCol="features"),
+                             forest]).fit(training)
+
+    def scored(cookies: DataFrame, *more: str) -> DataFrame:
+        probability = vector_to_array("probability")[1]
+        return model.transform(cookies).select(
+            "cookie_id", "rows", "impcnt", (F.col("impcnt") > limit).alias("over_limit"),
+            probability.alias("bot_probability"), (probability >= 0.5).alias("predicted_bot"), *more)
+
+    return scored(cookie_habits(impressions)), scored(reviewed, "automated", "split")
+
+
+def precision_and_recall(scored: DataFrame, label: str, predicted: str) -> tuple[float, float]:
+    """How many held-out rows marked by ``predicted`` are right, and how many right ones it marks."""
+    hit, marked, right = scored.where(F.col("split") == HOLDOUT).agg(
+        F.count_if(F.col(predicted) & (F.col(label) == 1)), F.count_if(F.col(predicted)),
+        F.count_if(F.col(label) == 1)).first()
+    return hit / max(marked, 1), hit / max(right, 1)

@@ -60,8 +60,9 @@ def conversion_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_cookie_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Bot or shared-device probability of every cookie."""
-    return classifiers.bot_cookie_classifier(read(spark, folder, "impressions"))
+    """Bot or shared-device probability of every cookie, learnt from reviewed impressions."""
+    return classifiers.bot_cookie_classifier(read(spark, folder, "impressions"),
+                                             read(spark, folder, "labelled_impressions"))[0]
 
 
 APPROX_ORDER_VALUE_QUANTILES_SQL = """

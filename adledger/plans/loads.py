@@ -78,6 +78,28 @@ def merge_order_refunds(spark: SparkSession, folder: str) -> DataFrame:
                                       os.path.join(out, "target"), os.path.join(out, "rejects"))
 
 
+LOAD_RUN_COUNTS_SQL = f"""
+SELECT load, CAST(n AS BIGINT) AS rows_read, CAST(w AS BIGINT) AS rows_written,
+  CAST(r AS BIGINT) AS rows_rejected, CAST(n - w - r AS BIGINT) AS rows_merged
+FROM (SELECT 'load_orders_refunds' AS load, count(*) AS n,
+        (SELECT count(*) FROM ({LOAD_ORDERS_REFUNDS_SQL}) o) AS w,
+        count(*) FILTER (order_id IS NULL OR order_date IS NULL) AS r FROM orders_refunds
+  UNION ALL SELECT 'load_ga4_traffic', count(*), count(*), 0 FROM ga4_traffic
+  UNION ALL SELECT 'load_impressions', count(*), count(*), 0 FROM impressions
+  UNION ALL SELECT 'load_channel_costs', (SELECT count(*) FROM channels), count(*) FILTER (valid),
+        (SELECT count(*) FROM channels) - coalesce(sum(source_rows) FILTER (valid), 0)
+      FROM ({LOAD_CHANNEL_COSTS_SQL}) c) t
+"""
+
+
+def load_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load orders, traffic, impressions and channel costs, and what became of their rows."""
+    out = work_dir(spark, "load_run")
+    names = ("orders_refunds", "ga4_traffic", "impressions", "channels")
+    return loaders.load_run({name: spark.read.parquet(_path(folder, name)) for name in names},
+                            os.path.join(out, "tables"), os.path.join(out, "counts"), "1")
+
+
 MARKETING_REPORT_RUN_SQL = f"""
 SELECT 'top_country' AS report, CAST(count(*) AS BIGINT) AS rows
   FROM ({reports_sql.TOP_COUNTRY_SQL}) a

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators import cleaning, mail
+from adledger.operators import accounts, cleaning, mail
 from adledger.plans.common import read
 from adledger.session import cut_lineage, work_dir
 from adledger.sources import reports, sinks
@@ -210,3 +210,11 @@ def clean_mail_reports(spark: SparkSession, folder: str) -> DataFrame:
     run = clean_mail_attachments(_versions(spark, folder), _report_files(spark, folder),
                                  work_dir(spark, "reports"), uuid.uuid4().hex)
     return run["cells"]
+
+
+def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest state of each account over all CSV reports that list accounts, as a typed table."""
+    files = _report_files(spark, folder)
+    target = work_dir(spark, "current_accounts")
+    accounts.current_accounts(reports.report_cells(files), files).write.parquet(target)
+    return spark.read.parquet(target)

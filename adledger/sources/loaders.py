@@ -12,10 +12,10 @@ silently.
 from __future__ import annotations
 
 import os
-
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,13 @@ def _writers(df: DataFrame, *cols: str, rows_per_writer: int = ROWS_PER_WRITER)
             .repartition(n, *cols, "_salt").select(*df.columns))
 
 
+def _counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write ``rows`` and return how many were written, counted by the writing tasks themselves."""
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
 def _reason(conditions: list[tuple[F.Column, str]]) -> F.Column:
     result = F.lit(None).cast("string")
     for condition, text in reversed(conditions):
@@ -63,46 +70,60 @@ def load_orders_refunds(raw: DataFrame, out: str) -> dict:
     kept = (tagged.where(F.col("reason").isNull()).drop("reason").distinct()
             .withColumn("order_day", F.to_date("order_date")))
     table, rejects = os.path.join(out, "table"), os.path.join(out, "rejects")
-    (_writers(kept, "order_day")
-     .write.mode("errorifexists").partitionBy("order_day").parquet(table))
-    rejected.write.mode("errorifexists").parquet(rejects)
+    written = _counted(_writers(kept, "order_day"), lambda df: df.write.mode("errorifexists")
+                       .partitionBy("order_day").parquet(table))
+    refused = _counted(rejected, lambda df: df.write.mode("errorifexists").parquet(rejects))
     spark = raw.sparkSession
-    written = spark.read.parquet(table)
-    counts = spark.createDataFrame(
-        [(raw.count(), written.count(), spark.read.parquet(rejects).count())],
-        "read long, written long, rejected long")
+    counts = spark.createDataFrame([(raw.count(), written, refused)],
+                                   "read long, written long, rejected long")
     counts.write.mode("errorifexists").parquet(os.path.join(out, "counts"))
     columns = [f.name for f in ORDERS_REFUNDS.fields] + ["order_day"]
-    return {"table": written.select(*columns), "rejects": rejects, "counts": counts}
+    return {"table": spark.read.parquet(table).select(*columns), "rejects": rejects,
+            "counts": counts}
+
+
+def append_ga4_traffic(raw: DataFrame, table: str) -> int:
+    """Append every hit, repeats and NULLs included, partitioned by ``event_day``; return how many."""
+    traffic = (check_schema(raw, GA4_TRAFFIC, "ga4_traffic")
+               .withColumn("event_day", F.to_date("event_time")))
+    return _counted(_writers(traffic, "event_day"), lambda df: df.write.mode("append")
+                    .partitionBy("event_day").parquet(table))
 
 
 def load_ga4_traffic(raw: DataFrame, table: str) -> DataFrame:
-    """Append every hit, repeats and NULLs included, partitioned by ``event_day``."""
-    traffic = check_schema(raw, GA4_TRAFFIC, "ga4_traffic")
-    (traffic.withColumn("event_day", F.to_date("event_time"))
-     .transform(lambda df: _writers(df, "event_day"))
-     .write.mode("append").partitionBy("event_day").parquet(table))
+    """The table of hits after appending ``raw`` to it."""
+    append_ga4_traffic(raw, table)
     columns = [f.name for f in GA4_TRAFFIC.fields] + ["event_day"]
     return raw.sparkSession.read.parquet(table).select(*columns)
 
 
-def load_impressions(raw: DataFrame, table: str) -> DataFrame:
-    """Add impressions partitioned by account and day; ids already loaded are not added again.
+_STORED_IMPRESSIONS = T.StructType([*IMPRESSIONS.fields, T.StructField("impression_day", T.DateType())])
+
+
+def append_impressions(raw: DataFrame, table: str) -> int:
+    """Add impressions partitioned by account and day; return how many.
+
+    Ids already loaded are not added again.
 
     The anti-join against the existing table is keyed by the partition columns as well, so
     dynamic partition pruning limits it to the partitions the new export touches.
     """
     spark = raw.sparkSession
-    schema = T.StructType([*IMPRESSIONS.fields, T.StructField("impression_day", T.DateType())])
     rows = (check_schema(raw, IMPRESSIONS, "impressions")
             .withColumn("impression_day", F.to_date("impression_date_time")))
     if exists(spark, table):
-        loaded = spark.read.schema(schema).parquet(table).select("account_id", "impression_day",
-                                                  "impression_id")
+        loaded = spark.read.schema(_STORED_IMPRESSIONS).parquet(table).select(
+            "account_id", "impression_day", "impression_id")
         rows = rows.join(loaded, ["account_id", "impression_day", "impression_id"], "left_anti")
-    (_writers(rows, "account_id", "impression_day")
-     .write.mode("append").partitionBy("account_id", "impression_day").parquet(table))
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    return _counted(_writers(rows, "account_id", "impression_day"), lambda df: df.write.mode("append")
+                    .partitionBy("account_id", "impression_day").parquet(table))
+
+
+def load_impressions(raw: DataFrame, table: str) -> DataFrame:
+    """The table of impressions after adding ``raw`` to it."""
+    append_impressions(raw, table)
+    schema = _STORED_IMPRESSIONS
+    return raw.sparkSession.read.schema(schema).parquet(table).select(*schema.names)
 
 
 def validate_channel_costs(raw: DataFrame) -> DataFrame:
@@ -135,3 +156,33 @@ def load_channel_costs(raw: DataFrame, out: str) -> dict:
     invalid.unionByName(null_ids).write.mode("errorifexists").parquet(os.path.join(out, "rejects"))
     return {"validated": validated, "table": os.path.join(out, "table"),
             "rejects": os.path.join(out, "rejects")}
+
+
+LOAD_COUNTS = "load string, rows_read long, rows_written long, rows_rejected long, rows_merged long"
+
+
+def load_run(raw: dict[str, DataFrame], out: str, counts: str, run_id: str) -> DataFrame:
+    """Load all four exports into new tables below ``out`` and store what became of their rows.
+
+    One row per load: rows read, written, refused, and merged into an equal or agreeing row. The
+    counts go to ``counts/run_id=...``, where those of earlier runs stay; a used ``run_id`` fails
+    before anything is loaded.
+    """
+    spark = raw["orders_refunds"].sparkSession
+    stored = os.path.join(counts, f"run_id={run_id}")
+    if exists(spark, stored):
+        raise FileExistsError(stored)
+    read, written, refused = load_orders_refunds(
+        raw["orders_refunds"], os.path.join(out, "orders_refunds"))["counts"].first()
+    hits = append_ga4_traffic(raw["ga4_traffic"], os.path.join(out, "ga4_traffic"))
+    impressions = append_impressions(raw["impressions"], os.path.join(out, "impressions"))
+    channels = load_channel_costs(raw["channels"], os.path.join(out, "channels"))["validated"]
+    valid, agreed = channels.where("valid").agg(F.count("*"), F.sum("source_rows")).first()
+    rows = {"load_orders_refunds": (read, written, refused),
+            "load_ga4_traffic": (raw["ga4_traffic"].count(), hits, 0),
+            "load_impressions": (raw["impressions"].count(), impressions, 0),
+            "load_channel_costs": ((costs := raw["channels"].count()), valid, costs - (agreed or 0))}
+    table = spark.createDataFrame([(name, *n, n[0] - n[1] - n[2]) for name, n in rows.items()],
+                                  LOAD_COUNTS)
+    table.coalesce(1).write.mode("errorifexists").parquet(stored)
+    return spark.read.schema(LOAD_COUNTS).parquet(stored)

@@ -132,12 +132,26 @@ def test_bot_classifier_separates_spread_cookies(spark):
                                "custom_5 string, custom_9 string, client_ip_address string, "
                                "browser_agent_string string, browser_language string, "
                                "impression_date_time timestamp_ntz")
-    scored = classifiers.bot_cookie_classifier(df)
+    scored = classifiers.over_limit_classifier(df)
     metrics = classifiers.holdout_metrics(scored, "over_limit", "bot_probability")
     assert metrics["accuracy"] > 0.9
     assert scored.count() == 400
 
 
+def test_reviewed_labels_find_more_than_the_activity_limit(spark):
+    folder = scale_dir("sf0.1")
+    labelled = spark.read.parquet(f"{folder}/labelled_impressions.parquet")
+    impressions = spark.read.parquet(f"{folder}/impressions.parquet")
+    scored, reviewed = classifiers.bot_cookie_classifier(impressions, labelled)
+    reviewed = reviewed.cache()
+    precision, recall = classifiers.precision_and_recall(reviewed, "automated", "predicted_bot")
+    _, by_limit = classifiers.precision_and_recall(reviewed, "automated", "over_limit")
+    print("held-out precision, recall, recall of the limit:", precision, recall, by_limit)
+    assert precision > 0.8 and recall > 0.7 > by_limit + 0.5
+    cookies = impressions.where("cookie_id is not null").select("cookie_id").distinct().count()
+    assert scored.count() == cookies == scored.select("cookie_id").distinct().count()
+
+
 def test_conversion_model_scores_every_session(spark):
     folder = scale_dir("sf0.01")
     traffic = spark.read.parquet(f"{folder}/ga4_traffic.parquet")
