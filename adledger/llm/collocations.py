@@ -33,9 +33,9 @@ BEST = 2000
 COVERED = 80
 #: Bits of the map of frequent pairs.
 MAP_BITS = 1 << 27
-SLICE_BYTES = 4 << 20
-HELD_PAIRS = 1 << 22
-HELD_EDGES = 1 << 19
+SLICE_BYTES = 1 << 20
+HELD_PAIRS = 1 << 21
+HELD_EDGES = 3 << 17
 _UPPER, _ENDS = bytes(range(65, 91)), b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_UPPER + _ENDS + b"\t", _UPPER.lower() + b"\n" * len(_ENDS) + b" ")
 
