@@ -101,11 +101,11 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0))) % 10
 
 
-def _name(gender: str, identity: Column, digest: Column) -> Column:
+def _name(gender: str, identity: Column, digest: Column, longer: int) -> Column:
     def of(script: str) -> Column:
         given = F.array(*map(F.lit, GIVEN[gender, script].split()))
         parts = F.array(*map(F.lit, SYLLABLES[script].split()))
-        part = [F.element_at(parts, _number(digest, F.lit(i)) % 16 + 1) for i in range(2, 6)]
+        part = [F.element_at(parts, _number(digest, F.lit(i)) % 16 + 1) for i in range(2, 6 + longer)]
         surname = F.concat(F.initcap(F.concat(*part)), F.lit(SURNAME_ENDS[gender, script]))
         return F.when(identity.contains(" "), F.concat_ws(
             " ", F.element_at(given, _number(digest, F.lit(1)) % 16 + 1), surname)).otherwise(surname)
@@ -113,15 +113,22 @@ def _name(gender: str, identity: Column, digest: Column) -> Column:
 
 
 def surrogate(key: str, kind: Column, identity: Column, attempt: int) -> Column:
-    """The replacement of an entity in its plain spelling."""
-    own = _digest(key, kind, identity, F.lit(str(attempt)))
-    domain = F.substring_index(identity, "@", -1)
+    """The replacement of an entity in its plain spelling.
+
+    It is as long as the entity. Where that leaves too few to choose from, as for mailboxes of one letter
+    at one host, later attempts are longer by one sign each, so a free one is always found.
+    """
+    longer = max(0, attempt - 2)
+    given, identity = identity, F.concat(identity, F.lit("0" * longer)) if longer else identity
+    own = _digest(key, kind, given, F.lit(str(attempt)))
+    domain = F.substring_index(given, "@", -1)
     host, top = F.regexp_extract(domain, r"^(.*)(\.[^.]+)$", 1), F.regexp_extract(
         domain, r"^(.*)(\.[^.]+)$", 2)
-    email = F.concat(_alike(F.substring_index(identity, "@", 1), own), F.lit("@"),
+    mailbox = F.concat(F.substring_index(given, "@", 1), F.lit("x" * longer))
+    email = F.concat(_alike(mailbox, own), F.lit("@"),
                      _alike(host, _digest(key, host)), top)
     body = _alike(F.expr("left(identity, length(identity) - 1)"), own)
-    last = F.pmod(_check_sum(identity) - _check_sum(F.concat(body, F.lit("0"))), F.lit(10))
+    last = F.pmod(_check_sum(given) - _check_sum(F.concat(body, F.lit("0"))), F.lit(10))
     octets = [_number(own, F.lit(i)) % 256 for i in (2, 3, 4)]
     hexes = F.array_join(F.transform(F.split(identity, ""), lambda c, i: F.when(
         c != "", _pick("0123456789abcdef", _number(own, i))).otherwise("")), "")
@@ -130,8 +137,8 @@ def surrogate(key: str, kind: Column, identity: Column, attempt: int) -> Column:
             .when(kind == "card", F.concat(body, last.cast("string")))
             .when(kind == "phone", F.concat(F.substring(identity, 1, 1),
                                             _alike(F.expr("substr(identity, 2)"), own)))
-            .when(kind == "name_f", _name("f", identity, own))
-            .when(kind == "name_m", _name("m", identity, own))
+            .when(kind == "name_f", _name("f", given, own, longer))
+            .when(kind == "name_m", _name("m", given, own, longer))
             .when(kind == "account", F.concat(F.substring(identity, 1, 2),
                                               _alike(F.expr("substr(identity, 3)"), own)))
             .otherwise(_alike(identity, own)))
@@ -148,9 +155,11 @@ def _styled(kind: Column, found: Column, new: Column) -> Column:
         return (F.when(~char.rlike(r"^[\p{L}\p{N}]$"), char)
                 .when(char.rlike(r"^\p{Lu}$"), F.upper(sign)).otherwise(sign))
     shout = (found == F.upper(found)) & (F.length(found) > 1)
-    return (F.when(kind == "address", new)
+    held = F.length(F.regexp_replace(found, r"[^\p{L}\p{N}]", ""))
+    return (F.when((kind == "address") | (kind == "email") & (F.length(new) > F.length(found)), new)
             .when(kind.startswith("name"), F.when(shout, F.upper(new)).otherwise(new))
-            .otherwise(F.array_join(F.transform(F.split(found, ""), one), "")))
+            .otherwise(F.concat(F.array_join(F.transform(F.split(found, ""), one), ""),
+                                F.substring(signs, held + 1, F.length(signs)))))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -180,12 +189,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with every entity in ``text`` replaced, and ``replaced``, how many there were.
+def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+    """``row, replaced``: each row of ``docs`` with every entity in ``text`` replaced, and how many.
 
-    All other columns stay as they are. Null and empty texts and those without an entity are
-    unchanged. Copies get the same surrogates. The result depends on ``key`` and the entities of
-    the table; keep the key secret. An empty table gives no rows.
+    All other columns stay as they are, whatever their names. Null and empty texts and those without an
+    entity are unchanged. Copies get the same surrogates. The result depends on ``key`` and the entities
+    of the table; keep the key secret. An empty table gives no rows.
     """
     text = F.col("row.text")
     rows = docs.select(F.struct("*").alias("row"))
@@ -213,10 +222,15 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
                .select(F.col("row").withField("text", joined).alias("row"),
                        F.size("found").alias("replaced")))
     same = rows.where(F.size("found") == 0).select("row", F.lit(0).alias("replaced"))
-    names = [F.col("row")[c].alias(c) for c in docs.columns if c != "replaced"]
-    return same.unionByName(changed).select(*names, "replaced")
+    return same.unionByName(changed)
+
+
+def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with surrogates for all personal data in ``text``, as :func:`with_surrogates`."""
+    return with_surrogates(docs, key).select("row.*")
 
 
 def surrogate_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """``doc_id, text, replaced`` of the ``documents`` table without its personal data."""
-    return pseudonymised(table(spark, folder, "documents").select("doc_id", "text"), key)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return with_surrogates(docs, key).select("row.*", "replaced")

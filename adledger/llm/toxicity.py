@@ -33,7 +33,7 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 SUBSTITUTED, DELETED, SPLIT, REPEATED, DOUBLED = 1.0, 3.0, 4.0, 0.5, 1.5
 
 #: Punctuation around a token; symbols that may be letters are left to the search.
-_EDGES = re.compile(r"^(?:[^\w$@!|+€£]|_)+|(?:[^\w$@!|+€£]|_)+$")
+_EDGE = re.compile(r"(?:[^\w$@!|+€£]|_)*+")
 _ODD = re.compile(r"[\W\d_]|(.)\1\1")
 #: Amounts, dates and other plain numbers, which are no disguise.
 _NUMBER = re.compile(r"[+$€£]?\d+(?:[^\w@$!|+€£]+\d+)*[+$€£!]*")
@@ -42,6 +42,12 @@ _PART = r"[^\s.,*~'/_-]{1,2}(?:[.,*~'/_-]+[^\s.,*~'/_-]{1,2})*+[.,*~'/_-]*+"
 _SPACED = re.compile(rf"(?<!\S){_PART}(?:\s+{_PART}(?!\S))+")
 
 
+def _core(token: str) -> str:
+    """The token without punctuation around it; each end is read once, however long it is."""
+    rest = token[_EDGE.match(token).end():]
+    return rest[:len(rest) - _EDGE.match(rest[::-1]).end()]
+
+
 def _codes() -> np.ndarray:
     """A symbol from 1 to 63 for each letter, and 0 for everything between words."""
     out = np.zeros(0x110000, np.uint8)
@@ -163,7 +169,7 @@ class Words(dict):
         if token in self.older:
             self[token] = found = self.older[token]
             return found
-        core = _EDGES.sub("", token)
+        core = _core(token)
         if _ODD.search(core) and not _NUMBER.fullmatch(core):
             core = restore(core, self.model)
         self[token] = found = tuple(core.split())
@@ -219,9 +225,10 @@ def fit_rules(sample: DataFrame, model: np.ndarray, candidates: int = 4_000) ->
                 for text, toxic in zip(part["text"], part["toxic"]):
                     total[toxic].update(features(text, words))
                 wanted = list({*total[0], *total[1]})
-                yield pd.DataFrame({"stem": [s for s, _ in wanted], "level": [n for _, n in wanted],
-                                    "clean": [total[0][x] for x in wanted],
-                                    "bad": [total[1][x] for x in wanted]})
+                if wanted:
+                    yield pd.DataFrame({
+                        "stem": [s for s, _ in wanted], "level": [n for _, n in wanted],
+                        "clean": [total[0][x] for x in wanted], "bad": [total[1][x] for x in wanted]})
 
     held = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, bad = held.get(0, 0), held.get(1, 0)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from corpus_rows import ODD, SCHEMA, documents, sentence
 
-from adledger.llm.main_text import main_text
+from adledger.llm.main_text import CONTENT, main_text, page_blocks
 from adledger.llm.packing import pack
 from adledger.llm.sharding import shard_by_bytes
-from adledger.llm.surrogates import pseudonymised
+from adledger.llm.surrogates import pseudonymised, surrogate_table, with_surrogates
 from adledger.llm.vantage import nearest
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -60,7 +62,8 @@ def test_surrogates_keep_format_identity_and_distinctness(spark):
     texts = ["Mr John Smith, a.b@mail.example.com, +1 (171) 555-2028, 4111 1111 1111 1111",
              "+1 171 555 2028 and A.B@mail.example.com and 4111111111111111", "Frau Meier, 10.0.0.1",
              "10.0.0.2 10.0.0.1", "plain 12, 3.14 and 2024-01-01", *ODD]
-    rows = {r["doc_id"]: r for r in pseudonymised(documents(spark, texts), "key").collect()}
+    found = with_surrogates(documents(spark, texts), "key").select("row.*", "replaced")
+    rows = {r["doc_id"]: r for r in found.collect()}
     assert [rows[i]["replaced"] for i in range(1, 6)] == [4, 3, 2, 2, 0]
     one, two = rows[1]["text"].split(", "), rows[2]["text"].split(" and ")
     digits = [c for c in one[2] if c.isdigit()]
@@ -77,7 +80,8 @@ def test_entities_side_by_side_are_told_apart(spark):
     phones = ["+1 (826) 555-4081", "+1 826 555 4081", "+49 171 555 2028"]
     texts = [*phones, *(x + " 190.137.223.204" for x in phones), "190.137.223.204",
              phones[0] + " 2024", phones[2] + " 4111 1111 1111 1111"]
-    rows = pseudonymised(documents(spark, texts), "key").orderBy("doc_id").collect()
+    found = with_surrogates(documents(spark, texts), "key").select("row.*", "replaced")
+    rows = found.orderBy("doc_id").collect()
     new = [r["text"] for r in rows]
     assert [r["replaced"] for r in rows] == [1, 1, 1, 2, 2, 2, 1, 1, 2]
     assert new[3:6] == [x + " " + new[6] for x in new[:3]]
@@ -123,3 +127,57 @@ def test_empty_tables(spark):
     assert pack(docs, TOKENIZER).count() == shard_by_bytes(docs).count() == 0
     assert pseudonymised(docs, "k").count() == nearest(vectors, vectors).count() == 0
     assert main_text(pages).count() == 0
+
+
+def test_surrogates_end_where_a_spelling_leaves_few(spark):
+    """Made-up mailboxes of one letter at one host, and more surnames than short ones can be drawn."""
+    letters = "bcdfghjklmnpqrstvwxyz"
+    texts = [f"write to {c}@mail.example now" for c in letters]
+    got = [r.text for r in pseudonymised(documents(spark, texts), "key").collect()]
+    boxes = {re.search(r"\S+@\S+", t)[0].lower() for t in got}
+    assert len(boxes) == 21 and not boxes & {f"{c}@mail.example" for c in letters}
+    names = spark.range(70_000).selectExpr("'name_m' as kind", "concat('name', id) as identity")
+    drawn = surrogate_table(names, "key")
+    assert drawn.count() == drawn.select("surrogate").distinct().count() == 70_000
+
+
+def test_surrogates_keep_columns_with_clashing_names(spark):
+    docs = documents(spark, ["call +1 (234) 567-8901", "nothing", None]).selectExpr(
+        "*", "'mine' as replaced", "7 as row_key", "'b' as between", "1 as place", "'f' as found")
+    got = pseudonymised(docs, "key")
+    assert got.columns == docs.columns
+    assert [r[5:] for r in got.orderBy("doc_id").collect()] == [r[5:] for r in docs.collect()]
+
+
+ARTICLE = "<article>{}<p>Own text of the page.</p></article>"
+
+
+@pytest.mark.parametrize("part, text", [
+    ('<ul><li class="comment"><div><p>Nice!</p><ul><li>yes</li></ul></div></li><li>Kept</li></ul>', "Kept"),
+    ('<ul><li class="share-button"><div>Share</div><li>Kept</ul>', "Kept"),
+    ('<ul><li class="comment"><p>Nice!</p></ul>', ""),
+    ('<header class="entry-header"><h1>Title</h1></header>', "Title"),
+    ('<header><h1>Title</h1></header>', "Title"),
+])
+def test_comments_go_and_titles_stay(part, text):
+    blocks = [t for kind, t in page_blocks(ARTICLE.format(part)) if kind == CONTENT]
+    assert blocks == [*filter(None, [text]), "Own text of the page."]
+
+
+def test_repeated_runs_of_any_length_equal_brute_force(spark):
+    """Pages without an article: runs of eight words that three pages of a host share are dropped."""
+    menu = " ".join(f"menu{i}" for i in range(400))
+    twice = sentence(77, 300)
+    own = [sentence(i, 40) for i in range(6)]
+    texts = [[menu, own[0], twice], [menu, own[1]], [own[2], menu], [own[3], twice], [own[4]], [own[5]]]
+    pages = spark.createDataFrame(
+        [(i, "http://host.example/" + str(i), "".join(f"<div>{t}</div>" for t in blocks))
+         for i, blocks in enumerate(texts)], "page_id long, url string, html string")
+    words = [[w for b in blocks for w in b.split()] for blocks in texts]
+    runs = [{tuple(w[k:k + 8]) for k in range(len(w) - 7)} for w in words]
+    for row in main_text(pages).collect():
+        w = words[row.page_id]
+        gone = {k + j for k in range(len(w) - 7) for j in range(8)
+                if sum(tuple(w[k:k + 8]) in r for r in runs) >= 3}
+        assert row.text.split() == [x for k, x in enumerate(w) if k not in gone]
+        assert "menu" not in row.text and (twice in row.text) == (row.page_id in (0, 3))

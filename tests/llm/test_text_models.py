@@ -94,6 +94,15 @@ def test_unigram_models_take_the_cheapest_path(tmp_path):
         assert own.encode(text).tolist() == library.encode(text)
 
 
+def test_long_separators_are_read_once():
+    from time import perf_counter
+    from adledger.llm.toxicity import _core
+    begin = perf_counter()
+    assert _core("a" + "-" * 100_000 + "b") == "a" + "-" * 100_000 + "b"
+    assert _core("-" * 100_000) == "" and _core("--(word)--") == "word"
+    assert perf_counter() - begin < 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
