@@ -16,7 +16,7 @@ from adledger.llm.exact_dedup import first_copies
 from adledger.llm.near_dedup import without_near_copies
 from adledger.llm.packing import pack
 from adledger.llm.storage import staged, table
-from adledger.llm.surrogates import pseudonymised
+from adledger.llm.surrogates import with_surrogates
 from adledger.llm.toxicity import without_toxic
 
 
@@ -37,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` to match."""
-    changed = pseudonymised(docs, os.environ.get("SURROGATE_KEY", "corpus"))
-    length = F.when(F.col("replaced") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", length.cast("long")).select(*docs.columns)
+    changed = with_surrogates(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+    length = F.when(F.col("replaced") > 0, F.char_length("row.text")).otherwise(F.col("row.n_chars"))
+    return changed.select(F.col("row").withField("n_chars", length.cast("long")).alias("row")).select("row.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+    """All stages over the ``documents`` table.
+
+    Null and empty texts are copies of each other, so one of them stays. Other columns pass through
+    unchanged, whatever their names; an empty table gives no pieces.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
