@@ -10,8 +10,11 @@ totals turn (round, source) order into positions in one gapless sequence of wind
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -20,36 +23,42 @@ from pyspark.sql import functions as F
 
 from adledger.llm.storage import staged, table
 
-CACHED_CHUNKS = 400_000
+CACHED_WORDS = 400_000
+#: Words, digits and runs of symbols of lower-cased text. The vocabulary never spans two of them.
+_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+#: Signs that Python takes for white space, or lower-cases, in another way than the tokenizer.
+_UNLIKE = re.compile("[\x1c-\x1f\u03a3\u0130]")
 
 
-class ChunkTokenizer:
-    """A ``tokenizers`` file applied to blank-separated chunks, each encoded once and kept.
+class WordTokenizer:
+    """A ``tokenizers`` file applied to the words of a text, each encoded once and kept.
 
-    The vocabulary never spans white space, so a text's ids are those of its chunks in order.
+    This holds for files that compose, lower-case and split texts into words first. Texts with signs on
+    which that may differ between libraries are encoded whole, so ids are always those of the file.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.encoder = Tokenizer.from_file(path)
-        self.kept: dict[str, bytes] = {"": b""}
+        self.kept: dict[str, bytes] = {}
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in
+                self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        kept, out = self.kept, []
-        for text in texts:
-            chunks = text.replace("\n", " ").split(" ")
-            new = [c for c in dict.fromkeys(chunks) if c not in kept]
-            if new:
-                if len(kept) + len(new) > CACHED_CHUNKS:
-                    kept.clear()
-                    new = list(dict.fromkeys(chunks))
-                for chunk, found in zip(new, self.encoder.encode_batch_fast(
-                        new, add_special_tokens=False)):
-                    kept[chunk] = np.array(found.ids, "<u4").tobytes()
-            out.append(b"".join([kept[c] for c in chunks]))
-        return out
+        """Ids of each text as unsigned 32-bit numbers."""
+        plain = [not _UNLIKE.search(text) and is_normalized("NFC", text) for text in texts]
+        words = [_WORDS.findall(text.lower()) if known else [] for text, known in zip(texts, plain)]
+        new = [word for word in set().union(*words) if word not in self.kept]
+        if len(self.kept) + len(new) > CACHED_WORDS:
+            self.kept.clear()
+            new = list(set().union(*words))
+        self.kept.update(zip(new, self._encoded(new)))
+        kept = self.kept
+        return [b"".join([kept[word] for word in found]) if known else self._encoded([text])[0]
+                for text, known, found in zip(texts, plain, words)]
 
 
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
@@ -60,7 +69,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = ChunkTokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]

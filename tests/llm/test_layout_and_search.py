@@ -12,7 +12,7 @@ import pytest
 from corpus_rows import ODD, SCHEMA, documents, sentence
 
 from adledger.llm.main_text import CONTENT, main_text, page_blocks
-from adledger.llm.packing import pack
+from adledger.llm.packing import WordTokenizer, pack
 from adledger.llm.sharding import shard_by_bytes
 from adledger.llm.surrogates import pseudonymised, surrogate_table, with_surrogates
 from adledger.llm.vantage import nearest
@@ -20,6 +20,16 @@ from adledger.llm.vantage import nearest
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+    encoder, words, draw = Tokenizer.from_file(TOKENIZER), WordTokenizer(TOKENIZER), np.random.default_rng(4)
+    parts = ["it", "'s", "'S", "'", "\"'", "tart", "É", "e\u0301", "\u0301", "²", "½", "Ⅷ", "7", "٣", "_", "__",
+             "...", " ", "\n", "\u00a0", "\u2009", "\x1c", "\x85", "ΑΣ", "σ", "İ", "ẞ", "中文", "\U0001f600", "DŽ", "ª"]
+    texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(5000)]
+    want = [np.array(encoder.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.encode(texts) == want
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
     texts = [sentence(i, 300) for i in range(30)] + ODD
