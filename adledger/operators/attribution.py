@@ -8,12 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adledger.functions.dates import trim_text
 from adledger.functions.numeric import pct
 from adledger.operators.marketing import latest_order_versions
 
 
+#: Time buckets that the days before a purchase are cut into.
+BUCKETS = 4
+
+
 def _plain(text: str) -> Column:
-    return F.regexp_replace(F.lower(text), r"^\s+|\s+$", "").alias(text)
+    return trim_text(F.lower(text)).alias(text)
 
 
 def product_refunds(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,6 +43,21 @@ def product_refunds(items: DataFrame, orders: DataFrame) -> DataFrame:
                     F.col("net_item_value").cast("decimal(38,2)").alias("net_item_value")))
 
 
+def hits_before(purchases: DataFrame, hits: DataFrame, days: int) -> DataFrame:
+    """Each purchase with the buyer's hits in the time buckets that the ``days`` before it touch.
+
+    ``purchases`` has ``buyer, bought``, ``hits`` has ``buyer, event_time``. Joining on the bucket as well
+    as on the buyer keeps a very active buyer's purchases from meeting hits of other months, and spreads
+    that buyer over several tasks.
+    """
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time.cast("timestamp")) / F.lit(days * 86_400 / BUCKETS))
+
+    last = bucket(F.col("bought"))
+    spread = purchases.withColumn("bucket", F.explode(F.sequence(last - BUCKETS, last)))
+    return spread.join(hits.withColumn("bucket", bucket(F.col("event_time"))), ["buyer", "bucket"])
+
+
 def multi_touch_revenue(traffic: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
     """Revenue of unrefunded orders, shared equally among the visits that led to each.
 
@@ -47,8 +67,9 @@ def multi_touch_revenue(traffic: DataFrame, orders: DataFrame, days: int = 30) -
     user = F.col("user_pseudo_id")
     purchases = (traffic.where("transaction_id is not null")
                  .groupBy(F.col("transaction_id").alias("order_id"))
-                 .agg(F.min(F.struct("event_time", user.isNull().alias("unknown"),
-                                     user.alias("buyer"))).alias("first"))
+                 .agg(F.min(F.struct(F.isnull("event_time").alias("undated"), "event_time",
+                                     user.isNull().alias("unknown"), user.alias("buyer")))
+                      .alias("first"))
                  .select("order_id", "first.buyer", F.col("first.event_time").alias("bought")))
     sold = (latest_order_versions(orders).where("refund_date is null")
             .select("order_id", F.coalesce(F.col("revenue_eur").cast("double"),
@@ -57,8 +78,8 @@ def multi_touch_revenue(traffic: DataFrame, orders: DataFrame, days: int = 30) -
     hits = (traffic.where("session_id is not null and channel_id is not null")
             .select(user.alias("buyer"), "session_id", "channel_id", "event_time"))
     since = F.col("bought") - F.make_dt_interval(days=F.lit(days))
-    touches = (sold.where("buyer is not null").select("order_id", "buyer", "bought")
-               .join(hits, "buyer").where(F.col("event_time").between(since, F.col("bought")))
+    known = sold.where("buyer is not null").select("order_id", "buyer", "bought")
+    touches = (hits_before(known, hits, days).where(F.col("event_time").between(since, F.col("bought")))
                .select("order_id", "session_id", "channel_id").distinct()
                .groupBy("order_id", "channel_id").agg(F.count("*").alias("visits")))
     part = F.col("visits") / F.sum("visits").over(Window.partitionBy("order_id"))
