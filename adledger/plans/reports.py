@@ -81,8 +81,8 @@ def clean_mail_attachments(versions: DataFrame, report_files: DataFrame, out_roo
     stored = report_files.join(versions.select("path").distinct(), "path", "left_semi")
     parsed = cut_lineage(reports.parse_reports(stored))
     status = (versions.join(reports.file_status(parsed), "path", "left")
-              .select("message_id", "version", "file_name", "path",
-                      F.coalesce("status", F.lit("missing")).alias("status"), "error"))
+              .select("message_id", "position", "version", "file_name", "path",
+                      F.coalesce("status", F.lit("missing")).alias("status"), "rows", "error"))
     cleaned = cleaning.clean_report_cells(reports.cells(parsed))
     keys = versions.select("message_id", "version", "file_name", "path")
     out_cells = keys.join(cleaned, "path")
@@ -212,6 +212,17 @@ def clean_mail_reports(spark: SparkSession, folder: str) -> DataFrame:
     return run["cells"]
 
 
+def mail_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean all report attachments of the selected mail; the stored outcome of every attachment.
+
+    Each readable attachment is written under source ``mail`` and the run's id. One that is missing,
+    unsupported or broken is recorded and stops no other.
+    """
+    run = clean_mail_attachments(_versions(spark, folder), _report_files(spark, folder),
+                                 work_dir(spark, "mail_report_run"), uuid.uuid4().hex)
+    return spark.read.schema(run["status"].schema).parquet(run["outcomes"])
+
+
 def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The latest state of each account over all CSV reports that list accounts, as a typed table."""
     files = _report_files(spark, folder)

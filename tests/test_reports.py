@@ -9,6 +9,7 @@ import zipfile
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from adledger.operators import cleaning
@@ -258,5 +259,10 @@ def test_mail_reports_keep_message_and_version(spark, scratch):
     status = {r.path: r.status for r in run["status"].collect()}
     assert status["mailstore/1/3/c.xls"] == "unsupported"
     assert status["mailstore/6/1/gone.csv"] == "missing"
+    outcomes = spark.read.parquet(run["outcomes"]).select("message_id", "position", "version", "status", "rows")
+    assert sorted(tuple(r) for r in outcomes.collect()) == [
+        (1, 1, 2, "ok", 1), (1, 3, 1, "unsupported", None), (2, 1, 1, "ok", 1), (6, 1, 1, "missing", None)]
+    with pytest.raises(AnalysisException):
+        jobs.clean_mail_attachments(versions, files, scratch, "m1")
     written = sorted(os.listdir(run["location"]))
     assert "file=a.csv" in written
