@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -61,6 +62,12 @@ class WordTokenizer:
                 for text, known, found in zip(texts, plain, words)]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process; later tasks go on with the words it has met."""
+    return WordTokenizer(path)
+
+
 def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """``row_key, doc_id, source, doc_tokens, ids``: each text's ids and a closing ``end_id``.
 
@@ -69,7 +76,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFram
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
