@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm.storage import staged, table
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: Words, digits and runs of symbols of lower-cased text. The vocabulary never spans two of them.
 _WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Signs that Python takes for white space, or lower-cases, in another way than the tokenizer.
