@@ -68,7 +68,7 @@ def seed_match_keys(impressions: DataFrame, scope=SCOPE, agent_chars: int = 60)
                        "client_ip_address", "fingerprint")
 
 
-def _join_usable(rows: DataFrame, labels: DataFrame, scope, key: str, usable) -> DataFrame:
+def join_usable(rows: DataFrame, labels: DataFrame, scope, key: str, usable) -> DataFrame:
     """Left join on a text key in which rows whose key is not usable match nothing.
 
     Such rows are common, and joined as they are they would all meet in one task. Each gets a
@@ -91,7 +91,7 @@ def propagate_label(keys: DataFrame, key: str, scope=SCOPE) -> DataFrame:
     """Key rows whose key is shared take the group's smallest label (one pass, same rows)."""
     labels = (shared_key_labels(keys, key, scope)
               .select(*scope, key, F.col("master_ind").alias("_shared")))
-    joined = _join_usable(keys, labels, scope, key, F.col(key) != "")
+    joined = join_usable(keys, labels, scope, key, F.col(key) != "")
     return joined.select(*scope, F.coalesce("_shared", "master_ind").alias("master_ind"),
                          "cookie_id", "click_id", "client_ip_address", "fingerprint")
 
@@ -115,7 +115,7 @@ def heavy_cookies(impressions: DataFrame, limit: int = 150) -> DataFrame:
 def suppress_heavy_fingerprints(keys: DataFrame, heavy: DataFrame) -> DataFrame:
     """Blank the fingerprint of key rows whose cookie is heavy; nothing else changes."""
     flags = heavy.select("cookie_id", F.lit(True).alias("_heavy"))
-    joined = _join_usable(keys, flags, [], "cookie_id", F.col("cookie_id").isNotNull())
+    joined = join_usable(keys, flags, [], "cookie_id", F.col("cookie_id").isNotNull())
     usable = F.col("fingerprint").isNotNull() & (F.col("fingerprint") != "")
     blanked = F.when(F.col("_heavy") & usable, F.lit("")).otherwise(F.col("fingerprint"))
     scope_cols = [c for c in keys.columns if c not in KEY_COLUMNS]
@@ -135,7 +135,7 @@ def rewrite_cookies(impressions: DataFrame, label_map: DataFrame, scope=SCOPE,
                     keep_original: bool = False) -> DataFrame:
     """Replace each cookie by its label; cookies without key rows and NULL cookies stay."""
     labels = label_map.select(*scope, "cookie_id", F.col("master_ind").alias("_label"))
-    joined = _join_usable(impressions, labels, scope, "cookie_id",
+    joined = join_usable(impressions, labels, scope, "cookie_id",
                           F.col("cookie_id").isNotNull())
     cols = [F.coalesce("_label", "cookie_id").alias("cookie_id") if c == "cookie_id" else F.col(c)
             for c in impressions.columns]

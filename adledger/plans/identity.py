@@ -105,6 +105,7 @@ COOKIE_LABEL_MAP_SQL = (_ONE + "SELECT cookie_id, master_ind, master_ind <> cook
                         "FROM labels")
 STITCH_IDENTITIES_SQL = _ONE + f"SELECT {_IMPRESSION_COLUMNS} FROM stitched"
 STITCH_ALL_ACCOUNTS_SQL = _ALL + f"SELECT {_IMPRESSION_COLUMNS} FROM stitched"
+STITCHED_WITH_ORIGINAL_SQL = _ALL + "SELECT * FROM stitched"
 HEAVY_COOKIES_SQL = (_ONE + "SELECT cookie_id, CAST(impcnt AS BIGINT) AS impcnt, "
                      "CAST(accounts AS BIGINT) AS accounts FROM heavy")
 IDENTITY_MERGE_SUMMARY_SQL = _ALL + """
@@ -238,7 +239,8 @@ def stitch_identities(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _stitch_all(spark: SparkSession, folder: str, keep_original: bool) -> DataFrame:
+def stitched_impressions(spark: SparkSession, folder: str, keep_original: bool = False) -> DataFrame:
+    """Every impression stitched within its own account."""
     impressions = _impressions(spark, folder)
     return ident.stitch(impressions, impressions, limit=HEAVY_LIMIT, stage=cut_lineage,
                         keep_original=keep_original)
@@ -250,7 +252,7 @@ def stitch_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
     The rebalance hint lets adaptive execution split a very large account over several
     writer tasks instead of one.
     """
-    stitched = _stitch_all(spark, folder, keep_original=False)
+    stitched = stitched_impressions(spark, folder, keep_original=False)
     out = work_dir(spark, "stitch_all_accounts")
     (stitched.hint("rebalance", "account_id")
      .write.partitionBy("account_id").parquet(out))
@@ -261,18 +263,18 @@ def stitch_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def identity_merge_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, how much stitching merges cookies."""
     impressions = _impressions(spark, folder)
-    stitched = cut_lineage(_stitch_all(spark, folder, keep_original=True))
+    stitched = cut_lineage(stitched_impressions(spark, folder, keep_original=True))
     return ident.identity_merge_summary(stitched, ident.heavy_cookies(impressions, HEAVY_LIMIT))
 
 
 def top_merged_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, the ten stitched labels that absorbed most cookies."""
-    return ident.top_merged_labels(_stitch_all(spark, folder, keep_original=True), TOP_LABELS)
+    return ident.top_merged_labels(stitched_impressions(spark, folder, keep_original=True), TOP_LABELS)
 
 
 def daily_stitched_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Daily distinct visitors per account before and after stitching."""
-    return ident.daily_stitched_visitors(_stitch_all(spark, folder, keep_original=True))
+    return ident.daily_stitched_visitors(stitched_impressions(spark, folder, keep_original=True))
 
 
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,10 +75,21 @@ class UpsertLog:
         folder = new_folder(batch.sparkSession, self._folder("batch_id", batch_id))
         batch.write.mode("overwrite").parquet(folder)
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Newest value of every key (a partial-aggregated max over batch ids)."""
-        base = self._numbers(spark, "upto")[-1:]
-        after = [n for n in self._numbers(spark, "batch_id") if not base or n > base[0]]
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest finished batch, -1 before the first."""
+        return max(self._numbers(spark, "batch_id") + self._numbers(spark, "upto"), default=-1)
+
+    def changes(self, spark: SparkSession, schema: T.StructType, batch_id: int) -> DataFrame:
+        """What one finished batch wrote."""
+        return spark.read.schema(schema).parquet(self._folder("batch_id", batch_id))
+
+    def current(self, spark: SparkSession, schema: T.StructType, last: int | None = None) -> DataFrame:
+        """Newest value of every key (a partial-aggregated max over batch ids), up to batch ``last``."""
+        def counted(kind: str) -> list[int]:
+            return [n for n in self._numbers(spark, kind) if last is None or n <= last]
+
+        base = counted("upto")[-1:]
+        after = [n for n in counted("batch_id") if not base or n > base[0]]
         parts = [spark.read.schema(schema).parquet(self._folder("upto", n))
                  .withColumn("batch_id", F.lit(n).cast("long")) for n in base]
         if after:
@@ -92,16 +103,19 @@ class UpsertLog:
             F.max(F.struct("batch_id", *values)).alias("_newest"))
         return newest.select(*self.keys, *[F.col(f"_newest.{v}").alias(v) for v in values])
 
-    def compact(self, spark: SparkSession, schema: T.StructType) -> None:
+    def compact(self, spark: SparkSession, schema: T.StructType, last: int | None = None) -> None:
         """Write the newest values up to the last finished batch as one folder, and switch to it.
 
+        ``last`` names an earlier batch to stop at.
+
         Batches that a running stream adds meanwhile, or writes again after a failure, stay right:
         later ones are read beside the new folder, earlier ones hold the values it already has.
         """
         batches, base = self._numbers(spark, "batch_id"), self._numbers(spark, "upto")
+        batches = [n for n in batches if last is None or n <= last]
         if batches and (not base or batches[-1] > base[-1]):
             folder = new_folder(spark, self._folder("upto", batches[-1]))
-            self.current(spark, schema).write.mode("overwrite").parquet(folder)
+            self.current(spark, schema, batches[-1]).write.mode("overwrite").parquet(folder)
 
     def remove_superseded(self, spark: SparkSession) -> list[str]:
         """Remove folders that the compacted one replaces; call it when no reader uses them.
