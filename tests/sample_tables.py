@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ("orders_refunds", "order_items", "ga4_traffic", "channels", "impressions", "messages",
-          "report_files")
+          "report_files", "site_events")
 
 
 def data_root() -> str:
