@@ -9,6 +9,9 @@ everywhere, however it is written.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +68,14 @@ def _identity(kind: Column, found: Column) -> Column:
                   F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")).otherwise(plain)
 
 
+def secret_key() -> str:
+    """The key set as ``SURROGATE_KEY``; without one, a new random key for this run alone.
+
+    Set it where surrogates of several runs have to agree.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), *parts).cast("binary"), 512)
 
@@ -230,7 +241,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     return with_surrogates(docs, key).select("row.*")
 
 
-def surrogate_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def surrogate_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """``doc_id, text, replaced`` of the ``documents`` table without its personal data."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return with_surrogates(docs, key).select("row.*", "replaced")
+    return with_surrogates(docs, key or secret_key()).select("row.*", "replaced")
