@@ -16,7 +16,7 @@ from adledger.llm.exact_dedup import first_copies
 from adledger.llm.near_dedup import without_near_copies
 from adledger.llm.packing import pack
 from adledger.llm.storage import staged, table
-from adledger.llm.surrogates import with_surrogates
+from adledger.llm.surrogates import secret_key, with_surrogates
 from adledger.llm.toxicity import without_toxic
 
 
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and ``n_chars`` to match."""
-    changed = with_surrogates(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+    changed = with_surrogates(docs, secret_key())
     length = F.when(F.col("replaced") > 0, F.char_length("row.text")).otherwise(F.col("row.n_chars"))
     return changed.select(F.col("row").withField("n_chars", length.cast("long")).alias("row")).select("row.*")
 
