@@ -9,7 +9,7 @@ held out from training.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.operators.marketing import latest_order_versions
-from adledger.session import cut_lineage
+from adledger.session import cut_lineage, work_dir
 
 HOLDOUT = "holdout"
 TRAIN = "train"
@@ -29,6 +29,17 @@ def _hash_split(key, holdout_percent: int = 20):
     return F.when(bucket < holdout_percent, F.lit(HOLDOUT)).otherwise(F.lit(TRAIN))
 
 
+def _fitted(stages: list, training: DataFrame) -> PipelineModel:
+    """The pipeline fitted on ``training``, as read back from the shared checkpoint folder.
+
+    A model fresh from fitting keeps a summary of its training, and with it the session. Tasks cannot
+    be sent such a model once anything in the session has observed metrics; a stored one has no summary.
+    """
+    path = work_dir(training.sparkSession, "models")
+    Pipeline(stages=stages).fit(training).save(path)
+    return PipelineModel.load(path)
+
+
 def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str],
                    label: str, weight: str | None = None, stage=cut_lineage) -> DataFrame:
     """Fit the pipeline on the training rows and score every row.
@@ -54,8 +65,7 @@ def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str],
     training = rows.where(F.col("split") == TRAIN)
     if training.isEmpty():
         raise ValueError("no rows to train on outside the holdout")
-    model = Pipeline(stages=stages).fit(training)
-    scored = model.transform(rows)
+    scored = _fitted(stages, training).transform(rows)
     return scored.withColumn("probability", vector_to_array("probability")[1])
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adledger.models import classifiers
@@ -160,3 +161,24 @@ def test_conversion_model_scores_every_session(spark):
     assert scored.count() == sessions.count()
     assert scored.where((F.col("conversion_probability") < 0)
                         | (F.col("conversion_probability") > 1)).count() == 0
+
+
+def _observe_something(spark):
+    """What a load does when it counts the rows it writes."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+
+
+def test_refund_model_scores_after_observed_metrics(spark):
+    _observe_something(spark)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, "AA" if i % 2 else "BB", start + dt.timedelta(hours=i), start.date() if i % 4 == 1 else None,
+             start) for i in range(100)]
+    orders = spark.createDataFrame(rows, "order_id long, order_site_country string, order_date timestamp_ntz, "
+                                         "refund_date date, updated_at timestamp_ntz")
+    money = F.lit("20.00").cast("decimal(18,2)")
+    orders = orders.withColumn("revenue_eur", money).withColumn("refunded_revenue_eur", money)
+    scored = classifiers.refund_risk_model(orders).collect()
+    assert sorted(r.order_id for r in scored) == list(range(100))
+    assert all(0 < r.refund_probability < 1 for r in scored)
