@@ -182,3 +182,15 @@ def test_refund_model_scores_after_observed_metrics(spark):
     scored = classifiers.refund_risk_model(orders).collect()
     assert sorted(r.order_id for r in scored) == list(range(100))
     assert all(0 < r.refund_probability < 1 for r in scored)
+
+
+def test_conversion_model_scores_after_observed_metrics(spark):
+    _observe_something(spark)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i % 3, f"s{i // 2}", f"u{i // 4}", f"t{i}" if i % 6 == 1 else None, start + dt.timedelta(minutes=i))
+            for i in range(200)]
+    traffic = spark.createDataFrame(rows, "channel_id long, session_id string, user_pseudo_id string, "
+                                          "transaction_id string, event_time timestamp_ntz")
+    scored = classifiers.conversion_propensity_model(traffic).collect()
+    assert {(r.channel_id, r.session_id) for r in scored} == {(r[0], r[1]) for r in rows}
+    assert all(0 < r.conversion_probability < 1 for r in scored)
