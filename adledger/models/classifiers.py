@@ -271,8 +271,7 @@ def bot_cookie_classifier(impressions: DataFrame, labelled: DataFrame, limit: in
         raise ValueError("the reviewed cookies outside the holdout are all of one kind")
     forest = RandomForestClassifier(featuresCol="features", labelCol="automated", numTrees=60,
                                     maxDepth=6, seed=7)
-    model = Pipeline(stages=[VectorAssembler(inputCols=REVIEWED_FEATURES, outputCol="features"),
-                             forest]).fit(training)
+    model = _fitted([VectorAssembler(inputCols=REVIEWED_FEATURES, outputCol="features"), forest], training)
 
     def scored(cookies: DataFrame, *more: str) -> DataFrame:
         probability = vector_to_array("probability")[1]

@@ -194,3 +194,16 @@ def test_conversion_model_scores_after_observed_metrics(spark):
     scored = classifiers.conversion_propensity_model(traffic).collect()
     assert {(r.channel_id, r.session_id) for r in scored} == {(r[0], r[1]) for r in rows}
     assert all(0 < r.conversion_probability < 1 for r in scored)
+
+
+def test_bot_classifier_scores_after_observed_metrics(spark):
+    _observe_something(spark)
+    rows = [(t % 9 if c % 2 else 1, f"c{c}", None, f"10.0.{t % 9 if c % 2 else 1}.1",
+             dt.datetime(2024, 1, 1) + dt.timedelta(minutes=t * (7 if c % 2 else 300)),
+             "bot" if c % 2 else "person") for c in range(60) for t in range(20 if c % 2 else 4)]
+    labelled = spark.createDataFrame(rows, "account_id long, cookie_id string, custom_9 string, "
+                                           "client_ip_address string, impression_date_time timestamp_ntz, "
+                                           "label string")
+    scored, reviewed = classifiers.bot_cookie_classifier(labelled.drop("label"), labelled)
+    assert {r.cookie_id: r.predicted_bot for r in scored.collect()} == {f"c{c}": c % 2 == 1 for c in range(60)}
+    assert reviewed.count() == 60
