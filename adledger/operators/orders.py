@@ -74,7 +74,7 @@ def merge_into(batch: DataFrame, target: str, rejects: str, batch_name: str | No
     if touched:
         current = read_target(spark, target, schema, touched)
         merged = latest_order_versions(current.unionByName(winners.drop("bucket")))
-        (merged.withColumn("bucket", _bucket(buckets))
+        (merged.withColumn("bucket", _bucket(buckets)).repartition("bucket")
          .write.mode("errorifexists").partitionBy("bucket")
          .parquet(new_folder(spark, os.path.join(target, f"v={version}"))))
     winners.unpersist()

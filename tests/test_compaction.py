@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from adledger.operators import identity, marketing
 from adledger.operators.orders import merge_into, read_target
+from adledger.plans import streams
 from adledger.sources.paths import data_files
-from adledger.sources.tables import IMPRESSIONS, ORDERS_REFUNDS
+from adledger.sources.tables import IMPRESSIONS, ORDERS_REFUNDS, SCHEMAS
 from adledger.streaming import jobs
 from adledger.streaming.compaction import compact_job
 from adledger.streaming.core import UpsertLog, table_stream
@@ -100,3 +103,25 @@ def test_order_table_keeps_rows_and_takes_merges(spark, scratch):
     merge_into(orders.where(part == 3), target, rejects, "3")
     assert_same_rows(read_target(spark, target, ORDERS_REFUNDS).collect(),
                      marketing.latest_order_versions(orders).collect())
+
+
+def test_results_are_built_and_compacted_side_by_side(spark, scratch, monkeypatch):
+    day = dt.datetime(2024, 1, 1)
+    values = {"order_id": 1, "order_site_country": "AA", "updated_at": day, "order_date": day,
+              "channel_id": 3, "session_id": "s", "event_time": day, "account_id": 5, "cookie_id": "c",
+              "impression_date_time": day}
+    for name in ("orders_refunds", "ga4_traffic", "impressions"):
+        row = tuple(values.get(field) for field in SCHEMAS[name].names)
+        spark.createDataFrame([row] * 4, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    all_there, compact = threading.Barrier(6, timeout=120), streams.compact_job
+
+    def wait_for_the_others(*job):
+        all_there.wait()
+        return compact(*job)
+
+    monkeypatch.setattr(streams, "compact_job", wait_for_the_others)
+    got = {r["result"]: r for r in streams.compact_results(spark, scratch).collect()}
+    assert {name.removeprefix("stream_"): r["rows"] for name, r in got.items()} == {
+        "merge_order_refunds": 1, "session_conversions": 1, "daily_net_revenue": 0, "orders_by_country": 1,
+        "hourly_account_impressions": 1, "cookie_activity": 1}
+    assert all(r["files_after"] <= r["files_before"] for r in got.values())
