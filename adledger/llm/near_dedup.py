@@ -3,10 +3,11 @@
 A document is the sequence of its five-word shingles, each labelled with its occurrence. Every
 sketch takes the shingles with the smallest hashes under its own permutation and keeps them in
 text order, so documents meet in a bucket only when they share rare shingles in the same order.
-Members of crowded buckets must share one more sketch, and crowds that remain are compared in blocks,
-so no group of candidates grows with the corpus and no member is left out. Within a group only pairs
-that no verified link connects yet are compared, likely ones first; a comparison aligns the two shingle
-sequences inside the widest band that the similarity allows.
+Members of crowded buckets are first linked cheaply: where they share one more sketch, and in blocks.
+What a crowded bucket still holds apart is then joined on rare shingles, of which alike texts always
+share one, so no alike pair is lost to the size of its bucket. Only pairs that no verified link connects
+yet are compared; a comparison aligns the two shingle sequences inside the widest band that the
+similarity allows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SAMPLED = 3
 LARGEST_GROUP = 256
 #: Documents of a crowd that stand in all of its blocks.
 GUIDES = 8
+#: Cells in which shingles are counted to tell rare from frequent ones.
+CELLS = 1 << 18
 FULL = np.uint64(2**64 - 1)
 
 
@@ -161,12 +164,14 @@ def _by_size(rows: DataFrame, most: int, name: str) -> tuple[DataFrame, DataFram
     return counted.where(F.col("held") <= most), counted.where(F.col("held") > most)
 
 
-def candidate_groups(sketched: DataFrame, most: int = LARGEST_GROUP) -> tuple[DataFrame, DataFrame]:
-    """``members`` of distinct groups that share a sketch, and ``bucket, doc_id`` of crowds.
+def candidate_groups(sketched: DataFrame, most: int = LARGEST_GROUP
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``members`` of distinct groups that share a sketch, and ``bucket, doc_id`` of crowds and crowded buckets.
 
     Members of a bucket with more than ``most`` documents have to share one more sketch: the next one
     or the third one after it. Alike texts share about half of their sketches, so they still meet, while
-    texts that have only a passage in common mostly part. What is crowded even then is a crowd.
+    texts that have only a passage in common mostly part. What is crowded even then is a crowd. The last
+    result holds every member of the crowded buckets, those that share no further sketch too.
     """
     def sketch(place: int):
         return F.col("sketches")[place % SKETCHES]
@@ -181,7 +186,7 @@ def candidate_groups(sketched: DataFrame, most: int = LARGEST_GROUP) -> tuple[Da
     groups = small.select("bucket", "doc_id").unionByName(fine.select("bucket", "doc_id"))
     return (groups.groupBy("bucket").agg(F.array_sort(F.collect_set("doc_id")).alias("members"))
             .where("size(members) > 1").select("members").distinct(),
-            crowds.select("bucket", "doc_id"))
+            crowds.select("bucket", "doc_id"), large.select("bucket", "doc_id"))
 
 
 def crowd_blocks(crowds: DataFrame, most: int = LARGEST_GROUP) -> DataFrame:
@@ -203,6 +208,15 @@ def crowd_blocks(crowds: DataFrame, most: int = LARGEST_GROUP) -> DataFrame:
             .distinct())
 
 
+def _labelled(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """The shingles of each text, repeated ones told apart by their occurrence."""
+    sizes = np.array([len(x) for x in texts])
+    every = np.concatenate(texts).astype(np.uint64)
+    nth = _occurrences(every, np.repeat(np.arange(len(texts)), sizes)).astype(np.uint64)
+    labelled = np.where(nth > 0, mix(every + nth * np.uint64(0xA24BAED5)), every).astype(np.uint32)
+    return np.split(labelled, np.cumsum(sizes)[:-1])
+
+
 def group_links(ids: np.ndarray, texts: list[np.ndarray], least: float = SIMILARITY,
                 classes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Verified links that connect all alike documents of a group, no more than connect them.
@@ -214,11 +228,8 @@ def group_links(ids: np.ndarray, texts: list[np.ndarray], least: float = SIMILAR
     salts = mix(np.arange(1, 65, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     sizes = np.array([len(x) for x in texts])
     # Repeated shingles count each time, as they do when texts are aligned.
-    every = np.concatenate(texts).astype(np.uint64)
-    nth = _occurrences(every, np.repeat(np.arange(count), sizes)).astype(np.uint64)
-    labelled = np.where(nth > 0, mix(every + nth * np.uint64(0xA24BAED5)), every).astype(np.uint32)
     least_hashes = np.stack([(x[:, None] * salts + (salts >> np.uint32(7))).min(0)
-                             for x in np.split(labelled, np.cumsum(sizes)[:-1])])
+                             for x in _labelled(texts)])
     pairs = []
     for i in range(count - 1):
         agree = (least_hashes[i + 1:] == least_hashes[i]).mean(1)
@@ -271,33 +282,106 @@ def _verified(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         link, "doc_id long, centre long").distinct()
 
 
+def rare_shingles(shingles: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The rarest shingles of a text, as many as it takes to share one with every alike text.
+
+    Alike texts have at least the share ``least`` of either one's shingles in common. With all shingles
+    in one order, those common ones cannot all come after the first ``1 - least`` of each text.
+    """
+    order = np.lexsort((shingles, counts[shingles % CELLS]))
+    return shingles[order[:len(shingles) - int(np.ceil(least * len(shingles) - 1e-9)) + 1]]
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall into each of ``CELLS`` cells."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for x in batch["shingles"]:
+                np.add.at(total, np.frombuffer(x, np.uint32) % CELLS, 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": used, "held": total[used]})
+
+    found = (texts.select("shingles").mapInPandas(count, "cell long, held long")
+             .groupBy("cell").agg(F.sum("held").alias("held")).toPandas())
+    out = np.zeros(CELLS, np.int64)
+    out[found["cell"].to_numpy(np.int64)] = found["held"]
+    return out
+
+
+def class_links(classes: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``doc_id, centre`` of all alike documents that are of different classes in ``doc_id, class_id``."""
+    held = staged(texts.join(classes.hint("merge"), "doc_id"), "apart_shingles")
+    counts = _shingle_counts(held)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                each = _labelled([np.frombuffer(x, np.uint32) for x in batch["shingles"]])
+                yield batch[["doc_id", "class_id"]].assign(
+                    size=[len(x) for x in each],
+                    keys=[np.unique(rare_shingles(x, counts, least)).astype(np.int64) for x in each])
+
+    keys = staged(held.mapInPandas(pick, "doc_id long, class_id long, size long, keys array<long>")
+                  .select("doc_id", "class_id", "size", F.explode("keys").alias("key")), "rare_shingles")
+    # Through the classes of a key, so that the members of one class never meet each other.
+    others = keys.select("key", F.col("class_id").alias("other")).distinct()
+    right = keys.select("key", F.col("class_id").alias("other"), F.col("doc_id").alias("centre"),
+                        F.col("size").alias("centre_size"))
+    pairs = (keys.join(others, "key").where("class_id < other").join(right, ["key", "other"])
+             .where(F.least("size", "centre_size") >= least * F.greatest("size", "centre_size"))
+             .select("doc_id", "centre").distinct())
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alike = [aligned_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), least) >= least
+                     for a, b in zip(batch["shingles"], batch["centre_shingles"])]
+            yield batch.loc[alike, ["doc_id", "centre"]]
+
+    both = held.select("doc_id", "shingles")
+    return (staged(pairs, "apart_pairs").join(both, "doc_id")
+            .join(both.toDF("centre", "centre_shingles"), "centre")
+            .mapInPandas(align, "doc_id long, centre long"))
+
+
+def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``bucket, doc_id`` with the class that the links put each document in."""
+    return members.join(components(links), "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))
+
+
 def _links(sketched: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``doc_id, centre`` of verified links between documents that share a sketch.
 
     Crowds are compared twice: their documents in blocks, and then one document for each class that is
-    still apart from others of its crowd.
+    still apart from others of its crowd. All documents of crowded buckets that hold several classes even
+    then go through ``class_links``, which misses none.
     """
-    groups, crowds = candidate_groups(sketched)
+    groups, crowds, crowded = candidate_groups(sketched)
     groups = staged(groups.withColumn("group", F.xxhash64("members")), "candidate_groups")
     crowds = staged(crowds, "crowds")
     members = staged(groups.select("group", F.explode("members").alias("doc_id"))
                      .unionByName(crowd_blocks(crowds)), "candidates")
     # How many texts are candidates grows with the corpus, so they are never broadcast.
-    wanted = members.select("doc_id").distinct().hint("merge")
+    wanted = members.select("doc_id").unionByName(crowded.select("doc_id")).distinct().hint("merge")
     texts = staged(_cut(docs.select("doc_id", "text").join(wanted, "doc_id")
                         .dropDuplicates(["doc_id"])), "candidate_shingles")
     links = staged(_verified(members.withColumn("class_id", F.col("doc_id")), texts, least),
                    "group_links")
-    if crowds.isEmpty():
+    if crowded.isEmpty():
         return links
-    labelled = crowds.join(components(links), "doc_id", "left").withColumn(
-        "class_id", F.coalesce("class_id", "doc_id"))
-    firsts = staged(labelled.groupBy("bucket", "class_id").agg(F.min("doc_id").alias("doc_id")),
-                    "class_firsts")
-    mixed = firsts.groupBy("bucket").count().where("count > 1").select("bucket")
-    apart = crowd_blocks(firsts.join(mixed, "bucket").select("bucket", "doc_id"))
-    classes = firsts.select("doc_id", "class_id").distinct()
-    return links.unionByName(_verified(apart.join(classes, "doc_id"), texts, least))
+    if not crowds.isEmpty():
+        firsts = staged(_classed(crowds, links).groupBy("bucket", "class_id")
+                        .agg(F.min("doc_id").alias("doc_id")), "class_firsts")
+        mixed = firsts.groupBy("bucket").count().where("count > 1").select("bucket")
+        apart = crowd_blocks(firsts.join(mixed, "bucket").select("bucket", "doc_id"))
+        classes = firsts.select("doc_id", "class_id").distinct()
+        links = staged(links.unionByName(_verified(apart.join(classes, "doc_id"), texts, least)),
+                       "crowd_links")
+    classed = staged(_classed(crowded, links), "crowded_classes")
+    mixed = classed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    apart = classed.join(mixed.where("low < high"), "bucket").select("doc_id", "class_id").distinct()
+    return links.unionByName(class_links(apart, texts, least))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

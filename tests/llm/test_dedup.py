@@ -9,6 +9,7 @@ import numpy as np
 from corpus_rows import ODD, SCHEMA, documents, sentence
 from pyspark.sql import functions as F
 
+from adledger.llm import near_dedup
 from adledger.llm.exact_dedup import deduplicate, first_copies
 from adledger.llm.near_dedup import (aligned_similarity, crowd_blocks, group_links,
                                      near_duplicate_classes, shingles, without_near_copies)
@@ -124,3 +125,18 @@ def test_texts_of_one_repeated_line_are_compared():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert deduplicate(docs).count() == near_duplicate_classes(docs).count() == 0
+
+
+def in_one_crowded_bucket(spark, pairs):
+    """Pairs of alike texts that share a single sketch, which all other texts have as well."""
+    texts = [t for i in range(pairs) for t in (sentence(i, 60), sentence(i, 60) + " more")]
+    docs = documents(spark, texts)
+    own = [F.xxhash64("doc_id", F.lit(k)) for k in range(1, near_dedup.SKETCHES)]
+    return docs, docs.select("doc_id", F.lit(60).cast("long").alias("shingles"),
+                             F.array(F.lit(7).cast("long"), *own).alias("sketches"))
+
+
+def test_alike_texts_meet_in_a_crowded_bucket(spark):
+    docs, sketched = in_one_crowded_bucket(spark, 200)
+    links = near_dedup._links(sketched, docs, 0.8).collect()
+    assert {tuple(sorted((r.doc_id, r.centre))) for r in links} == {(i, i + 1) for i in range(1, 400, 2)}
