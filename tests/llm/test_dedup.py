@@ -140,3 +140,10 @@ def test_alike_texts_meet_in_a_crowded_bucket(spark):
     docs, sketched = in_one_crowded_bucket(spark, 200)
     links = near_dedup._links(sketched, docs, 0.8).collect()
     assert {tuple(sorted((r.doc_id, r.centre))) for r in links} == {(i, i + 1) for i in range(1, 400, 2)}
+
+
+def test_rows_of_alike_texts_in_a_crowded_bucket_are_dropped(spark, monkeypatch):
+    docs, sketched = in_one_crowded_bucket(spark, 150)
+    monkeypatch.setattr(near_dedup, "_sketched", lambda docs: sketched)
+    left = without_near_copies(docs).select("doc_id").collect()
+    assert sorted(r.doc_id for r in left) == list(range(1, 300, 2))
