@@ -186,7 +186,7 @@ def candidate_groups(sketched: DataFrame, most: int = LARGEST_GROUP
     groups = small.select("bucket", "doc_id").unionByName(fine.select("bucket", "doc_id"))
     return (groups.groupBy("bucket").agg(F.array_sort(F.collect_set("doc_id")).alias("members"))
             .where("size(members) > 1").select("members").distinct(),
-            crowds.select("bucket", "doc_id"), large.select("bucket", "doc_id"))
+            crowds.select("bucket", "doc_id", "held"), large.select("bucket", "doc_id"))
 
 
 def crowd_blocks(crowds: DataFrame, most: int = LARGEST_GROUP) -> DataFrame:
@@ -194,16 +194,17 @@ def crowd_blocks(crowds: DataFrame, most: int = LARGEST_GROUP) -> DataFrame:
 
     A few guides of the crowd stand in every one of its blocks and tie them together. A document is in
     one block for each of its crowds, with other partners each time, so the work grows with the number of
-    documents and not with the pairs among them.
+    documents and not with the pairs among them. ``crowds`` has ``bucket, doc_id``; the size of each crowd
+    is counted unless it stands in ``held``.
     """
-    sizes = crowds.groupBy("bucket").agg(
-        F.ceil(F.count("*") / F.lit(most - GUIDES)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")).cast("int")
-    dealt = crowds.join(sizes, "bucket").select("bucket", block.alias("block"), "doc_id")
-    guides = (crowds.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)))
-              .agg(F.min("doc_id").alias("doc_id")).join(sizes, "bucket")
-              .select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                      "doc_id"))
+    if "held" not in crowds.columns:
+        crowds = crowds.join(crowds.groupBy("bucket").agg(F.count("*").alias("held")), "bucket")
+    blocks = F.ceil(F.col("held") / F.lit(most - GUIDES)).cast("int")
+    dealt = crowds.select("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), blocks).cast("int").alias("block"),
+                          "doc_id")
+    guides = (crowds.groupBy("bucket", "held", F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)))
+              .agg(F.min("doc_id").alias("doc_id"))
+              .select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "doc_id"))
     return (dealt.unionByName(guides).select(F.xxhash64("bucket", "block").alias("group"), "doc_id")
             .distinct())
 
@@ -217,29 +218,39 @@ def _labelled(texts: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(labelled, np.cumsum(sizes)[:-1])
 
 
+def shared_shingles(texts: list[np.ndarray], width: int = 1 << 13) -> np.ndarray:
+    """How many shingles each two texts have in common, repeated ones counted each time."""
+    _, column, held = np.unique(np.concatenate(_labelled(texts)), return_inverse=True, return_counts=True)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+    owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(texts), len(texts)), np.float32)
+    for low in range(0, int(column[-1]) + 1, width):
+        first, last = np.searchsorted(column, [low, low + width])
+        has = np.zeros((len(texts), min(width, int(column[-1]) + 1 - low)), np.float32)
+        has[owner[first:last], column[first:last] - low] = 1
+        total += has @ has.T
+    return total
+
+
 def group_links(ids: np.ndarray, texts: list[np.ndarray], least: float = SIMILARITY,
                 classes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Verified links that connect all alike documents of a group, no more than connect them.
 
-    Likely pairs come first, by how many of 64 minimum hashes agree; a pair that earlier links
-    connect already, or that is of one class in ``classes``, is not aligned.
+    Only pairs with enough shingles in common can be alike; those with the largest share come first. A
+    pair that earlier links connect already, or that is of one class in ``classes``, is not aligned.
     """
-    count = len(ids)
-    salts = mix(np.arange(1, 65, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     sizes = np.array([len(x) for x in texts])
-    # Repeated shingles count each time, as they do when texts are aligned.
-    least_hashes = np.stack([(x[:, None] * salts + (salts >> np.uint32(7))).min(0)
-                             for x in _labelled(texts)])
-    pairs = []
-    for i in range(count - 1):
-        agree = (least_hashes[i + 1:] == least_hashes[i]).mean(1)
-        short, long = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
-        near = np.flatnonzero((agree >= least - 0.25) & (short >= least * long))
-        pairs += zip((-agree[near]).tolist(), [i] * len(near), (near + i + 1).tolist())
-    root = list(range(count))
+    share = shared_shingles(texts) / np.maximum(sizes[:, None] + sizes, 1)
+    root = list(range(len(ids)))
+    apart = np.triu(share >= least / (1 + least) - 1e-6, 1)
     if classes is not None:
         _, first, place = np.unique(classes, return_index=True, return_inverse=True)
         root = first[place].tolist()
+        apart &= place[:, None] != place
+    left, right = np.nonzero(apart)
+    order = np.argsort(-share[left, right], kind="stable")
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -247,7 +258,7 @@ def group_links(ids: np.ndarray, texts: list[np.ndarray], least: float = SIMILAR
         return i
 
     out = []
-    for _, i, j in sorted(pairs):
+    for i, j in zip(left[order].tolist(), right[order].tolist()):
         a, b = find(i), find(j)
         if a != b and aligned_similarity(texts[i], texts[j], least) >= least:
             root[max(a, b)] = min(a, b)
@@ -309,39 +320,57 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def class_links(classes: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``doc_id, centre`` of all alike documents that are of different classes in ``doc_id, class_id``."""
-    held = staged(texts.join(classes.hint("merge"), "doc_id"), "apart_shingles")
+def _blocks(crowded: DataFrame, most: int = LARGEST_GROUP // 2) -> DataFrame:
+    """``doc_id, class_id, block`` of ``bucket, doc_id, class_id``, with about ``most`` documents a block.
+
+    Documents of one bucket stand together, and those of a large class apart from the others.
+    """
+    docs = crowded.groupBy("doc_id", "class_id").agg(F.min("bucket").alias("bucket"))
+    sizes = docs.groupBy("bucket", "class_id").agg(F.count("*").alias("held"))
+    side = F.when(F.col("held") >= most, F.col("class_id"))
+    sizes = sizes.withColumn("side", F.xxhash64("bucket", side))
+    blocks = sizes.groupBy("side").agg(F.ceil(F.sum("held") / F.lit(most)).alias("blocks"))
+    return (docs.join(sizes.join(blocks, "side"), ["bucket", "class_id"])
+            .select("doc_id", "class_id",
+                    F.xxhash64("side", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block")))
+
+
+def class_links(crowded: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``doc_id, centre``: links that connect all alike documents of different classes.
+
+    ``crowded`` has ``bucket, doc_id, class_id``. Documents are dealt into blocks, and two blocks are
+    compared where they share a rare shingle, each time with only those documents that hold one. So a text
+    is sent once for each block it may have a partner in, and not once for each partner.
+    """
+    held = staged(texts.join(_blocks(crowded).hint("merge"), "doc_id"), "apart_shingles")
     counts = _shingle_counts(held)
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 each = _labelled([np.frombuffer(x, np.uint32) for x in batch["shingles"]])
-                yield batch[["doc_id", "class_id"]].assign(
-                    size=[len(x) for x in each],
-                    keys=[np.unique(rare_shingles(x, counts, least)).astype(np.int64) for x in each])
-
-    keys = staged(held.mapInPandas(pick, "doc_id long, class_id long, size long, keys array<long>")
-                  .select("doc_id", "class_id", "size", F.explode("keys").alias("key")), "rare_shingles")
-    # Through the classes of a key, so that the members of one class never meet each other.
-    others = keys.select("key", F.col("class_id").alias("other")).distinct()
-    right = keys.select("key", F.col("class_id").alias("other"), F.col("doc_id").alias("centre"),
-                        F.col("size").alias("centre_size"))
-    pairs = (keys.join(others, "key").where("class_id < other").join(right, ["key", "other"])
-             .where(F.least("size", "centre_size") >= least * F.greatest("size", "centre_size"))
-             .select("doc_id", "centre").distinct())
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = [aligned_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), least) >= least
-                     for a, b in zip(batch["shingles"], batch["centre_shingles"])]
-            yield batch.loc[alike, ["doc_id", "centre"]]
-
-    both = held.select("doc_id", "shingles")
-    return (staged(pairs, "apart_pairs").join(both, "doc_id")
-            .join(both.toDF("centre", "centre_shingles"), "centre")
-            .mapInPandas(align, "doc_id long, centre long"))
+                rare = [np.unique(rare_shingles(x, counts, least), return_index=True) for x in each]
+                yield batch[["doc_id", "class_id", "block"]].assign(
+                    size=[len(x) for x in each], keys=[x.astype(np.int64) for x, _ in rare],
+                    rests=[len(x) - place for x, (_, place) in zip(each, rare)])
+
+    keys = staged(held.mapInPandas(pick, "doc_id long, class_id long, block long, size long, "
+                                         "keys array<long>, rests array<long>")
+                  .select("doc_id", "class_id", "block", "size",
+                          F.explode(F.arrays_zip("keys", "rests")).alias("rare"))
+                  .select("doc_id", "class_id", "block", "size", F.col("rare.keys").alias("key"),
+                          F.col("rare.rests").alias("rest")), "rare_shingles")
+    others = keys.groupBy("key", F.col("block").alias("other")).agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+        F.min("size").alias("least_size"), F.max("rest").alias("most_rest"))
+    # Two texts have nothing in common before the first rare shingle they share, so what is left of
+    # either one from there on bounds how alike they are.
+    members = (keys.join(others, "key").where("low <> class_id or high <> class_id")
+               .where(F.least("rest", "most_rest")
+                      >= least / (1 + least) * (F.col("size") + F.col("least_size")) - 1e-6)
+               .select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+                       "doc_id", "class_id").distinct())
+    return _verified(staged(members, "apart_blocks"), held.select("doc_id", "shingles"), least)
 
 
 def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -353,9 +382,8 @@ def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
 def _links(sketched: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``doc_id, centre`` of verified links between documents that share a sketch.
 
-    Crowds are compared twice: their documents in blocks, and then one document for each class that is
-    still apart from others of its crowd. All documents of crowded buckets that hold several classes even
-    then go through ``class_links``, which misses none.
+    Documents of crowds are compared in blocks first. All documents of crowded buckets that hold several
+    classes even then go through ``class_links``, which misses none.
     """
     groups, crowds, crowded = candidate_groups(sketched)
     groups = staged(groups.withColumn("group", F.xxhash64("members")), "candidate_groups")
@@ -370,17 +398,9 @@ def _links(sketched: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                    "group_links")
     if crowded.isEmpty():
         return links
-    if not crowds.isEmpty():
-        firsts = staged(_classed(crowds, links).groupBy("bucket", "class_id")
-                        .agg(F.min("doc_id").alias("doc_id")), "class_firsts")
-        mixed = firsts.groupBy("bucket").count().where("count > 1").select("bucket")
-        apart = crowd_blocks(firsts.join(mixed, "bucket").select("bucket", "doc_id"))
-        classes = firsts.select("doc_id", "class_id").distinct()
-        links = staged(links.unionByName(_verified(apart.join(classes, "doc_id"), texts, least)),
-                       "crowd_links")
     classed = staged(_classed(crowded, links), "crowded_classes")
     mixed = classed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    apart = classed.join(mixed.where("low < high"), "bucket").select("doc_id", "class_id").distinct()
+    apart = classed.join(mixed.where("low < high").select("bucket"), "bucket")
     return links.unionByName(class_links(apart, texts, least))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 from corpus_rows import ODD, SCHEMA, documents, sentence
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from adledger.llm import near_dedup
 from adledger.llm.exact_dedup import deduplicate, first_copies
 from adledger.llm.near_dedup import (aligned_similarity, crowd_blocks, group_links,
-                                     near_duplicate_classes, shingles, without_near_copies)
+                                     near_duplicate_classes, shared_shingles, shingles,
+                                     without_near_copies)
 
 
 def plain(text):
@@ -147,3 +149,39 @@ def test_rows_of_alike_texts_in_a_crowded_bucket_are_dropped(spark, monkeypatch)
     monkeypatch.setattr(near_dedup, "_sketched", lambda docs: sketched)
     left = without_near_copies(docs).select("doc_id").collect()
     assert sorted(r.doc_id for r in left) == list(range(1, 300, 2))
+
+
+def test_shared_shingles_equal_counting_each_pair():
+    texts = [changed(sentence(4, 90), [i, 3 * i]) + (" again and again" * i) for i in range(12)] + ["alone"]
+    hashes, counts = shingles(texts)
+    each = np.split(hashes.astype(np.uint32), np.cumsum(counts)[:-1])
+    got = shared_shingles(each, width=50)
+    for i, a in enumerate(each):
+        for j in range(i):
+            assert got[i, j] == sum((Counter(a.tolist()) & Counter(each[j].tolist())).values())
+
+
+def test_unlike_texts_around_one_passage_do_not_meet_in_pairs(spark, monkeypatch):
+    """All share most of a passage, none is alike to another: the work must not grow with their pairs."""
+    count, passage = 600, sentence(8, 120).split()
+    texts = []
+    for i in range(count):
+        words = list(passage)
+        for k in range(4):
+            words[(7 * i + 29 * k) % 120] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    own = [F.xxhash64("doc_id", F.lit(k)) for k in range(1, near_dedup.SKETCHES)]
+    sketched = docs.select("doc_id", F.lit(116).cast("long").alias("shingles"),
+                           F.array(F.lit(7).cast("long"), *own).alias("sketches"))
+    held, write = {}, near_dedup.staged
+
+    def counted(df, name):
+        out = write(df, name)
+        held[name] = out.count()
+        return out
+
+    monkeypatch.setattr(near_dedup, "staged", counted)
+    assert near_dedup._links(sketched, docs, 0.8).count() == 0
+    assert held["rare_shingles"] > 10 * count
+    assert all(rows < 20 * count for name, rows in held.items() if name != "rare_shingles")
