@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from corpus_rows import ODD, SCHEMA, documents, sentence
 
-from adledger.llm.main_text import CONTENT, main_text, page_blocks
+from adledger.llm.main_text import CONTENT, _streams, main_text, page_blocks, repeated_runs
 from adledger.llm.packing import WordTokenizer, pack
 from adledger.llm.sharding import shard_by_bytes
+from adledger.llm.storage import staged
 from adledger.llm.surrogates import pseudonymised, surrogate_table, with_surrogates
 from adledger.llm.vantage import nearest
 
@@ -191,3 +192,36 @@ def test_repeated_runs_of_any_length_equal_brute_force(spark):
                 if sum(tuple(w[k:k + 8]) in r for r in runs) >= 3}
         assert row.text.split() == [x for k, x in enumerate(w) if k not in gone]
         assert "menu" not in row.text and (twice in row.text) == (row.page_id in (0, 3))
+
+
+@pytest.mark.parametrize("count, needed", [(3, 2), (9, 3)])
+def test_suffix_array_finds_the_longest_shared_stretches(spark, count, needed):
+    """Each suffix against every place of every other page; menus stand in open and in marked text."""
+    draw = np.random.default_rng(count)
+    parts = [sentence(i, int(n)).split() for i, n in enumerate(draw.integers(5, 150, 8))]
+    open_words, marked = ([sum((parts[i] for i in draw.integers(0, 8, size)), [f"own{p}"])
+                           for p in range(count)] for size in (4, 1))
+    rows = [(p, f"http://host.example/{p}", f"<div>{' '.join(open_words[p])}</div><nav>{' '.join(marked[p])}</nav>")
+            for p in range(count)]
+    rows.append((count, "http://host.example/copy", rows[0][2]))
+    streams = staged(_streams(spark.createDataFrame(rows, "page_id long, url string, html string")), "streams")
+    found = {r.page_id: {x.start: x.length for x in r.runs} for r in
+             streams.join(repeated_runs(streams), ["host", "page"]).collect()}
+
+    def agreement(a, b):
+        return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    assert found[0] == found[count]
+    for p in range(count):
+        want, got, longest = set(), set(), 0
+        for start in range(len(open_words[p])):
+            suffix = open_words[p][start:]
+            others = sorted((max(agreement(suffix, text[k:]) for text in (open_words[q], marked[q])
+                                 for k in range(len(text))) for q in range(count) if q != p), reverse=True)
+            shared = others[needed - 2]
+            length = found.get(p, {}).get(start, 0)
+            assert length <= shared and (length >= 8) == (shared >= 8)
+            want |= set(range(start, start + shared)) if shared >= 8 else set()
+            got |= set(range(start, start + length))
+            longest = max(longest, length)
+        assert got == want and longest > 8
